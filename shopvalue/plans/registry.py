@@ -30,3 +30,39 @@ JOBS = {
     "build_cohort_matrix": cohorts.build_cohort_matrix,
     "order_cohort_retention": cohorts.order_cohort_retention,
 }
+
+from shopvalue.plans import products  # noqa: E402
+
+JOBS.update({
+    "product_matrix": products.product_matrix,
+    "product_mean_std": products.product_mean_std,
+    "standardized_product_matrix": products.standardized_product_matrix,
+    "log_product_matrix": products.log_product_matrix,
+    "boxcox_lambdas": products.boxcox_lambdas,
+    "product_pair_counts": products.product_pair_counts,
+    "product_density": products.product_density,
+    "product_monthly_units": products.product_monthly_units,
+    "kmeans_segments": products.kmeans_segments,
+    "kmeans_elbow": products.kmeans_elbow,
+    "kmeans_profile": products.kmeans_profile,
+})
+
+from shopvalue.plans import forecast  # noqa: E402
+
+JOBS.update({
+    "history_lines": forecast.history_lines,
+    "known_customer_lines": forecast.known_customer_lines,
+    "rfm_features": forecast.rfm_features,
+    "next_month_label": forecast.next_month_label,
+    "training_set": forecast.training_set,
+    "train_test_split": forecast.train_test_split,
+    "order_model_predictions": forecast.order_model_predictions,
+    "order_model_coefficients": forecast.order_model_coefficients,
+    "regression_metrics": forecast.regression_metrics,
+    "forecast_customer_orders": forecast.forecast_customer_orders,
+    "forecast_total_orders": forecast.forecast_total_orders,
+    "forecast_backtest": forecast.forecast_backtest,
+    "ols_coefficients": forecast.ols_coefficients,
+    "ols_fit_statistics": forecast.ols_fit_statistics,
+    "ols_residual_diagnostics": forecast.ols_residual_diagnostics,
+})
