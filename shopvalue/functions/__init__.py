@@ -2,6 +2,9 @@
 
 from shopvalue.functions.columns import (
     cutoff_before,
+    history_filter,
+    in_month_of,
+    seconds_between,
     month_index,
     month_start,
     nan_to_null,
@@ -12,6 +15,9 @@ from shopvalue.functions.columns import (
 
 __all__ = [
     "cutoff_before",
+    "history_filter",
+    "in_month_of",
+    "seconds_between",
     "month_index",
     "month_start",
     "nan_to_null",

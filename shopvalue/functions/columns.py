@@ -31,6 +31,16 @@ def month_index(c: str | Column) -> Column:
     return F.year(c) * 12 + F.month(c)
 
 
+def _ntz(day: dt.date) -> Column:
+    """Midnight of ``day`` as a TIMESTAMP_NTZ literal, built from text so no zone applies."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in seconds (decimal, microsecond precision), free of time zones."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+
+
 def _as_date(snapshot) -> dt.date:
     if isinstance(snapshot, dt.datetime):
         return snapshot.date()
@@ -49,9 +59,7 @@ def cutoff_before(snapshot, include_last_day: bool = False) -> Column:
     :func:`history_filter` picks the right one.
     """
     day = _as_date(snapshot)
-    if include_last_day:
-        return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
-    return F.lit(dt.datetime.combine(day - dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    return _ntz(day if include_last_day else day - dt.timedelta(days=1))
 
 
 def history_filter(c: str | Column, snapshot, include_last_day: bool = False) -> Column:
@@ -63,8 +71,7 @@ def history_filter(c: str | Column, snapshot, include_last_day: bool = False) ->
 
 def month_start(snapshot) -> Column:
     """First instant of the snapshot's calendar month."""
-    day = _as_date(snapshot).replace(day=1)
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return _ntz(_as_date(snapshot).replace(day=1))
 
 
 def next_month_start(snapshot) -> Column:
@@ -72,7 +79,7 @@ def next_month_start(snapshot) -> Column:
     day = _as_date(snapshot).replace(day=1)
     nxt = (day.replace(year=day.year + 1, month=1) if day.month == 12
            else day.replace(month=day.month + 1))
-    return F.lit(dt.datetime.combine(nxt, dt.time())).cast("timestamp_ntz")
+    return _ntz(nxt)
 
 
 def in_month_of(c: str | Column, snapshot) -> Column:

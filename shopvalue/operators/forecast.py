@@ -30,7 +30,7 @@ FEATURES = ["recency", "frequency", "monetary", "quantity_avg", "quantity_total"
 
 
 def _snapshot_lit(snapshot):
-    return F.to_date(F.lit(str(snapshot)))
+    return F.to_date(F.lit(str(snapshot)[:10]))
 
 
 def history_lines(lines: DataFrame, snapshot, include_last_day: bool = False) -> DataFrame:

@@ -66,3 +66,29 @@ JOBS.update({
     "ols_fit_statistics": forecast.ols_fit_statistics,
     "ols_residual_diagnostics": forecast.ols_residual_diagnostics,
 })
+
+from shopvalue.plans import metrics  # noqa: E402
+
+JOBS.update({
+    "load_customer_metrics": metrics.load_customer_metrics,
+    "nonzero_ltv_customers": metrics.nonzero_ltv_customers,
+    "build_customer_metrics": metrics.build_customer_metrics,
+    "segment_profile": metrics.segment_profile,
+    "upstream_metrics_check": metrics.upstream_metrics_check,
+    "nmf_components": metrics.nmf_components,
+    "nmf_weights": metrics.nmf_weights,
+    "nmf_segments": metrics.nmf_segments,
+    "nmf_profile": metrics.nmf_profile,
+    "nmf_profile_from_orders": metrics.nmf_profile_from_orders,
+})
+
+from shopvalue.plans import quality  # noqa: E402
+
+JOBS.update({
+    "order_line_reconciliation": quality.order_line_reconciliation,
+    "order_line_arrival_lag": quality.order_line_arrival_lag,
+    "merge_order_status": quality.merge_order_status,
+    "monthly_active_customers_approx": quality.monthly_active_customers_approx,
+    "order_value_quantiles_approx": quality.order_value_quantiles_approx,
+    "customer_ltv_quantiles_approx": quality.customer_ltv_quantiles_approx,
+})
