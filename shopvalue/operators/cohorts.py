@@ -123,15 +123,27 @@ def build_cohort_matrix(orders: DataFrame, fill: str = "observed") -> DataFrame:
     counts = (active.select("cohort", F.explode("months").alias("m"))
               .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset"))
               .agg(F.count("*").alias("customers")))
+    return cohort_grid(counts, fill)
+
+
+def cohort_grid(counts: DataFrame, fill: str = "observed") -> DataFrame:
+    """Cells from counts ``(cohort, month_offset, customers)`` keyed by month index.
+
+    Fills the grid as :func:`build_cohort_matrix` describes and adds the size.  The
+    table's latest month is the latest month with a buyer.  All inputs here have
+    one row per cell, so they stay small whatever the number of customers.
+    """
+    counts = counts.filter(F.col("customers") > 0)
     sizes = counts.filter(F.col("month_offset") == 0).select(
         "cohort", F.col("customers").alias("cohort_size"))
     if fill == "null":
         cells = counts.join(sizes, "cohort")
     else:
-        per_cohort = active.groupBy("cohort").agg(F.max(F.array_max("months")).alias("_last"))
+        per_cohort = (counts.groupBy("cohort")
+                      .agg(F.max(F.col("cohort") + F.col("month_offset")).alias("_last")))
         # one row per acquisition month, so this window over the whole frame stays tiny
         everything = Window.partitionBy()
-        per_cohort = per_cohort.select(
+        per_cohort = per_cohort.join(sizes.select("cohort"), "cohort").select(
             "cohort",
             F.max("_last").over(everything).alias("last"),
             F.min("cohort").over(everything).alias("first"))

@@ -92,3 +92,21 @@ JOBS.update({
     "order_value_quantiles_approx": quality.order_value_quantiles_approx,
     "customer_ltv_quantiles_approx": quality.customer_ltv_quantiles_approx,
 })
+
+from shopvalue.plans import loads  # noqa: E402
+
+JOBS.update({
+    "load_order_lines": loads.load_order_lines,
+    "load_order_headers": loads.load_order_headers,
+    "load_product_catalog": loads.load_product_catalog,
+})
+
+from shopvalue.plans import streams  # noqa: E402
+
+JOBS.update({
+    "stream_order_lines": streams.stream_order_lines,
+    "stream_customer_monthly_revenue": streams.stream_customer_monthly_revenue,
+    "stream_order_status": streams.stream_order_status,
+    "stream_customer_metrics": streams.stream_customer_metrics,
+    "stream_cohort_matrix": streams.stream_cohort_matrix,
+})
