@@ -160,3 +160,25 @@ def monthly_shop_revenue(orders: DataFrame) -> DataFrame:
                  F.count_distinct(CUSTOMER).alias("customers"),
                  F.sum("total").alias("revenue"),
                  F.count_if(F.col("is_subscription")).alias("subscription_orders")))
+
+
+def monthly_order_counts(lines: DataFrame) -> DataFrame:
+    """Distinct orders per customer and month, 0 for every month present without one.
+
+    Each customer's months are first folded into one map (it has at most as many
+    entries as the table has months); the month list, also bounded by the time
+    span, is collected like pivot values and every customer's row is expanded over
+    it, so no join of customers with months is needed.
+    """
+    keyed = _keyed_lines(lines).withColumn("year_month", year_month("date_created"))
+    per_month = (keyed.groupBy(CUSTOMER, "year_month")
+                 .agg(F.count_distinct("order_id").alias("orders")))
+    months = [r[0] for r in per_month.select("year_month").distinct().orderBy("year_month").collect()]
+    if not months:
+        return per_month
+    per_customer = per_month.groupBy(CUSTOMER).agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", "orders"))).alias("_m"))
+    return per_customer.select(CUSTOMER, F.explode(F.array(*[F.lit(m) for m in months])).alias("year_month"),
+                               "_m").select(CUSTOMER, "year_month",
+                                            F.coalesce(F.col("_m")[F.col("year_month")], F.lit(0))
+                                            .cast("bigint").alias("orders"))

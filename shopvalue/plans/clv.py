@@ -80,3 +80,8 @@ def customer_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_shop_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clv.monthly_shop_revenue(
         orders(spark, tables_dir, "billing_email", "date_created", "total", "is_subscription"))
+
+
+def monthly_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per customer and month, zero-filled over every month present."""
+    return clv.monthly_order_counts(clean_lines(spark, tables_dir, *LINE_KEYS))

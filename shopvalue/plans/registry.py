@@ -19,6 +19,7 @@ JOBS = {
     "traditional_clv_from_orders": clv.traditional_clv_from_orders,
     "customer_value_summary": clv.customer_value_summary,
     "monthly_shop_revenue": clv.monthly_shop_revenue,
+    "monthly_order_counts": clv.monthly_order_counts,
     "load_cohort_counts": cohorts.load_cohort_counts,
     "cohorts_of_year": cohorts.cohorts_of_year,
     "retention_matrix": cohorts.retention_matrix,
