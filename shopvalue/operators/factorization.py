@@ -179,9 +179,9 @@ def fit_nmf(df: DataFrame, cols: list[str], k: int = 4, max_iter: int = 200,
         err = float("nan")
         it = 0
         for it in range(1, max_iter + 1):
-            sums = (x.mapInPandas(_gram_sums(h, cols), schema)
-                    .agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(k * k + k * d)]).first())
-            vec = np.array([sums[f"s{i}"] or 0.0 for i in range(k * k + k * d)])
+            # one row of partial sums per partition: the row count is the partition count
+            parts = x.mapInPandas(_gram_sums(h, cols), schema).collect()
+            vec = np.sum([np.array(list(r), dtype=float) for r in parts], axis=0)
             ww, wx = vec[:k * k].reshape(k, k), vec[k * k:].reshape(k, d)
             h = _nnls_columns(ww, wx)
             err = float(xx - 2 * np.sum(h * wx) + np.sum(h * (ww @ h)))

@@ -49,10 +49,14 @@ def lloyd_fixed_point(data: DataFrame, feats: list[str], centres: list[list[floa
 
     def step(prev, cur):
         a = nearest(cols, prev) if prev is not None else F.lit(-1)
-        b = nearest(cols, cur)
-        rows = (data.groupBy(a.alias("a"), b.alias("b"))
-                .agg(F.count("*").alias("n"), F.sum(_min_distance(cols, cur)).alias("cost"),
-                     *[F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)])
+        # assign first, then group on plain columns: the distance expressions are
+        # evaluated once per row instead of once per aggregate that mentions them
+        assigned = data.select(a.alias("a"), nearest(cols, cur).alias("b"),
+                               _min_distance(cols, cur).alias("_d"),
+                               *[c.alias(f"_x{i}") for i, c in enumerate(cols)])
+        rows = (assigned.groupBy("a", "b")
+                .agg(F.count("*").alias("n"), F.sum("_d").alias("cost"),
+                     *[F.sum(f"_x{i}").alias(f"s{i}") for i in range(d)])
                 .collect())
         changed = sum(r["n"] for r in rows if r["a"] != r["b"])
         cost = sum(r["cost"] for r in rows)
@@ -75,26 +79,41 @@ def lloyd_fixed_point(data: DataFrame, feats: list[str], centres: list[list[floa
     return cur, cost
 
 
-def fit_kmeans(data: DataFrame, feats: list[str], k: int, seed: int, key: str = CUSTOMER,
-               max_iter: int = 300) -> tuple[list[list[float]], float]:
-    """Centres and cost of a k-means fit that ends at a Lloyd fixed point.
+def placed_vectors(data: DataFrame, feats: list[str], key: str = CUSTOMER) -> DataFrame:
+    """Feature columns plus an MLlib vector, placed repeatably and cached.
 
     The rows are hash-partitioned by key into a fixed number of partitions and
-    sorted within them first: MLlib's seeded start depends on row placement, and
-    this makes it repeat from run to run.
+    sorted within them: MLlib's seeded start depends on row placement, and this
+    makes it repeat from run to run.  The caller unpersists the result.
     """
-    spark = data.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (data.select(key, *feats).repartition(parts, key).sortWithinPartitions(key)
               .select(*feats))
-    vectors = VectorAssembler(inputCols=feats, outputCol="features").transform(placed).cache()
+    return VectorAssembler(inputCols=feats, outputCol="features").transform(placed).cache()
+
+
+def fit_kmeans_vectors(vectors: DataFrame, feats: list[str], k: int, seed: int,
+                       max_iter: int = 300, tol: float = 1e-4) -> tuple[list[list[float]], float]:
+    """Centres and cost of a k-means fit on placed vectors, ending at a Lloyd fixed point.
+
+    MLlib iterates until centres move less than ``tol``; a few Lloyd passes then
+    settle the assignment exactly (an MLlib pass is cheaper, but running it to a
+    zero tolerance takes many more of them).
+    """
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
+    start = [list(map(float, c)) for c in model.clusterCenters()]
+    centres, cost = lloyd_fixed_point(vectors, feats, start)
+    return sorted(centres), cost
+
+
+def fit_kmeans(data: DataFrame, feats: list[str], k: int, seed: int, key: str = CUSTOMER,
+               max_iter: int = 300) -> tuple[list[list[float]], float]:
+    """Centres and cost of a k-means fit that ends at a Lloyd fixed point."""
+    vectors = placed_vectors(data, feats, key)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
-        start = [list(map(float, c)) for c in model.clusterCenters()]
-        centres, cost = lloyd_fixed_point(vectors, feats, start)
+        return fit_kmeans_vectors(vectors, feats, k, seed, max_iter)
     finally:
         vectors.unpersist()
-    return sorted(centres), cost
 
 
 def kmeans_segments(df: DataFrame, cols: list[str], k: int = 4, seed: int = 123,
@@ -123,15 +142,19 @@ def kmeans_elbow(df: DataFrame, cols: list[str], ks=range(1, 11), seed: int = 33
     """
     spark = df.sparkSession
     raw = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+    vectors = placed_vectors(raw, cols, key)
     out = []
-    for k in ks:
-        if k == 1:
-            row = raw.agg(F.count("*").alias("n"),
-                          *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-            out.append((1, float(row["n"] * sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))))
-        else:
-            _, cost = fit_kmeans(raw, cols, k, seed, key)
-            out.append((int(k), float(cost)))
+    try:
+        for k in ks:
+            if k == 1:
+                row = vectors.agg(F.count("*").alias("n"),
+                                  *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+                out.append((1, float(row["n"] * sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))))
+            else:
+                _, cost = fit_kmeans_vectors(vectors, cols, k, seed)
+                out.append((int(k), float(cost)))
+    finally:
+        vectors.unpersist()
     return spark.createDataFrame(out, "k int, sse double")
 
 

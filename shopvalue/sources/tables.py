@@ -149,15 +149,25 @@ def read_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _conform(read_table(spark, tables_dir, "product_catalog"), PRODUCT_CATALOG_SCHEMA)
 
 
-def profiled_products(catalog: DataFrame) -> list[str]:
-    """Slugs of the profiled products, in catalog order.
+# Column order of the product profile reports: the shop's ten profiled products.
+PROFILE_ORDER = ["hibiscus_brew", "ginger_switchel", "brew_mix_6", "starter_crate", "lemon_brew",
+                 "classic_brew", "culture_vials", "brew_mix_12", "kefir_plain", "soda_sampler"]
 
-    The catalog is a small fixed dimension table (tens of rows), so its product list
-    is collected to name the columns of the product matrix.
+
+def profiled_products(catalog: DataFrame, order: list[str] | None = None) -> list[str]:
+    """Slugs the catalog marks ``in_profile``, in report order.
+
+    The set comes from the catalog; slugs listed in ``order`` (default
+    :data:`PROFILE_ORDER`) come first in that order, any other profiled slug after
+    them in catalog order.  The catalog is a small fixed dimension table (tens of
+    rows), so its product list is collected to name the matrix columns.
     """
+    order = PROFILE_ORDER if order is None else order
     rows = (catalog.withColumn("_pos", F.monotonically_increasing_id())
             .filter(F.col("in_profile")).orderBy("_pos").select("base_product").collect())
-    return [r[0] for r in rows]
+    slugs = [r[0] for r in rows]
+    rank = {p: i for i, p in enumerate(order)}
+    return sorted(slugs, key=lambda p: (rank.get(p, len(rank)), slugs.index(p)))
 
 
 def read_cohort_cells(spark: SparkSession, tables_dir: str, table: str = "cohort_counts",
