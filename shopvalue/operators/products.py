@@ -152,36 +152,40 @@ def kernel_density(df: DataFrame, cols: list[str], grid_size: int = 200, cut: fl
 
 
 def _boxcox_loglik(counts: DataFrame, lambdas: DataFrame) -> DataFrame:
-    """f(lambda) = (lambda - 1) * sum ln x - n/2 * ln var_pop(y) for each candidate."""
+    """f(lambda) = (lambda - 1) * sum ln x - n/2 * ln var_pop(y) for each candidate.
+
+    One aggregate of n, sum n*y and sum n*y^2 per (column, lambda).  A variance lost
+    to cancellation (below 1e-12 of the mean square) is reported as NULL rather than
+    as a spuriously large likelihood.
+    """
     lam = F.col("lam")
     logx = F.log(F.col("x"))
     y = F.when(F.abs(lam) < 1e-12, logx).otherwise((F.pow(F.col("x"), lam) - 1) / lam)
     per = (counts.join(F.broadcast(lambdas), "feature")
            .groupBy("feature", "lam")
            .agg(F.sum("n").alias("total"), F.sum(F.col("n") * logx).alias("slog"),
-                F.sum(F.col("n") * y).alias("sy")))
-    centred = (counts.join(F.broadcast(lambdas), "feature")
-               .join(F.broadcast(per), ["feature", "lam"])
-               .groupBy("feature", "lam", "total", "slog")
-               .agg(F.sum(F.col("n") * (y - F.col("sy") / F.col("total")) ** 2).alias("ss")))
-    return centred.select("feature", "lam",
-                          ((lam - 1) * F.col("slog")
-                           - F.col("total") / 2 * F.log(F.col("ss") / F.col("total"))).alias("loglik"))
+                F.sum(F.col("n") * y).alias("sy"), F.sum(F.col("n") * y * y).alias("syy")))
+    mean_sq = F.col("syy") / F.col("total")
+    var = mean_sq - (F.col("sy") / F.col("total")) ** 2
+    return per.select("feature", "lam",
+                      F.when(var > 1e-12 * mean_sq,
+                             (lam - 1) * F.col("slog") - F.col("total") / 2 * F.log(var))
+                      .alias("loglik"))
 
 
 def boxcox_lambdas(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10.0,
-                   points: int = 41, rounds: int = 9) -> DataFrame:
+                   points: int = 101, rounds: int = 6) -> DataFrame:
     """Maximum-likelihood Box-Cox power per column, as ``(feature, lambda, loglik)``.
 
     Each column is first shifted so its minimum is 1.  The likelihood is evaluated
-    on a grid of lambdas over the column's value counts, and the grid is narrowed
-    around the best point round by round (widening when the best point is on the
-    edge).  Each round is one aggregate that returns ``columns x points`` numbers.
-    A constant column raises ``ValueError``.
+    on a grid of lambdas over the column's value counts (whose size is the number of
+    distinct values, not of customers), and the grid is narrowed around the best
+    point round by round, or moved when the best point is on its edge.  Each round
+    is one aggregate returning ``columns x points`` numbers.  A constant column
+    raises ``ValueError``.
     """
     counts = value_counts(df, cols)
-    mins = counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
-                                         F.sum("n").alias("rows")).collect()
+    mins = counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
     constant = [r["feature"] for r in mins if r["lo"] == r["hi"]]
     if constant:
         raise ValueError(f"Box-Cox needs a non-constant column: {constant}")
@@ -189,7 +193,7 @@ def boxcox_lambdas(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float
     shifted = (counts.withColumn("x", F.col("value") + shift[F.col("feature")])
                .select("feature", "x", "n").cache())
     spark = df.sparkSession
-    centre = {c: 0.0 for c in cols}
+    centre = {c: (lo + hi) / 2 for c in cols}
     width = {c: (hi - lo) / 2 for c in cols}
     best: dict[str, tuple[float, float]] = {}
     try:
@@ -197,13 +201,14 @@ def boxcox_lambdas(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float
             cand = [(c, centre[c] - width[c] + 2 * width[c] * i / (points - 1))
                     for c in cols for i in range(points)]
             lambdas = spark.createDataFrame(cand, "feature string, lam double")
-            evals = _boxcox_loglik(shifted, lambdas).collect()
             by_col: dict[str, list[tuple[float, float]]] = {}
-            for r in evals:
+            for r in _boxcox_loglik(shifted, lambdas).collect():
                 if r["loglik"] is not None and not math.isnan(r["loglik"]):
                     by_col.setdefault(r["feature"], []).append((r["lam"], r["loglik"]))
             for c in cols:
                 pts = sorted(by_col.get(c, []))
+                if not pts:
+                    continue
                 lam, ll = max(pts, key=lambda p: p[1])
                 if c not in best or ll >= best[c][1]:
                     best[c] = (lam, ll)

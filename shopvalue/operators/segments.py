@@ -134,25 +134,31 @@ def kmeans_segments(df: DataFrame, cols: list[str], k: int = 4, seed: int = 123,
 
 
 def kmeans_elbow(df: DataFrame, cols: list[str], ks=range(1, 11), seed: int = 333,
-                 key: str = CUSTOMER) -> DataFrame:
+                 key: str = CUSTOMER, parallelism: int = 10) -> DataFrame:
     """Within-cluster sum of squares per k on the unscaled columns, as ``(k, sse)``.
 
     For k = 1 the cost is the total sum of squares about the column means, computed
-    exactly as n x the sum of population variances.
+    exactly as n x the sum of population variances.  The fits for different k are
+    independent, so up to ``parallelism`` of them are submitted at once from
+    driver threads over the same cached vectors, as MLlib's model selection does.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = df.sparkSession
     raw = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
     vectors = placed_vectors(raw, cols, key)
-    out = []
+
+    def cost(k: int) -> tuple[int, float]:
+        if k == 1:
+            row = vectors.agg(F.count("*").alias("n"),
+                              *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+            return 1, float(row["n"] * sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))
+        return int(k), float(fit_kmeans_vectors(vectors, cols, k, seed)[1])
+
     try:
-        for k in ks:
-            if k == 1:
-                row = vectors.agg(F.count("*").alias("n"),
-                                  *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-                out.append((1, float(row["n"] * sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))))
-            else:
-                _, cost = fit_kmeans_vectors(vectors, cols, k, seed)
-                out.append((int(k), float(cost)))
+        vectors.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            out = list(pool.map(cost, list(ks)))
     finally:
         vectors.unpersist()
     return spark.createDataFrame(out, "k int, sse double")
