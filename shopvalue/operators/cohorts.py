@@ -53,18 +53,25 @@ def retention_by_offset(cells: DataFrame) -> DataFrame:
                     "cohorts"))
 
 
-def _rates(cells: DataFrame, by: list[str]) -> DataFrame:
+def _rates(cells: DataFrame, by: list[str], count_cohorts: bool = False) -> DataFrame:
     per_offset = (with_retention(cells)
                   .groupBy(*by, "month_offset")
                   .agg(F.avg(F.when(F.col("month_offset") >= 1, F.col("retention")))
-                       .alias("offset_mean")))
-    return (per_offset.groupBy(*by).agg(F.avg("offset_mean").alias("retention_rate"))
+                       .alias("offset_mean"),
+                       F.count_distinct(F.when(F.col("month_offset") == 0, F.col("cohort_month")))
+                       .alias("_starts")))
+    extra = [F.sum("_starts").alias("cohorts")] if count_cohorts else []
+    return (per_offset.groupBy(*by).agg(F.avg("offset_mean").alias("retention_rate"), *extra)
             .withColumn("churn_rate", F.lit(1.0) - F.col("retention_rate")))
 
 
-def retention_overall(cells: DataFrame) -> DataFrame:
-    """One row: ``retention_rate`` over all cohorts and ``churn_rate = 1 - retention_rate``."""
-    return _rates(cells, [])
+def retention_overall(cells: DataFrame, count_cohorts: bool = False) -> DataFrame:
+    """One row: ``retention_rate`` over all cohorts and ``churn_rate = 1 - retention_rate``.
+
+    With ``count_cohorts`` the row also holds ``cohorts``, the number of cohorts with
+    an offset-0 cell, taken in the same aggregate.
+    """
+    return _rates(cells, [], count_cohorts)
 
 
 def retention_by_year(cells: DataFrame) -> DataFrame:
@@ -130,29 +137,37 @@ def cohort_grid(counts: DataFrame, fill: str = "observed") -> DataFrame:
     """Cells from counts ``(cohort, month_offset, customers)`` keyed by month index.
 
     Fills the grid as :func:`build_cohort_matrix` describes and adds the size.  The
-    table's latest month is the latest month with a buyer.  All inputs here have
-    one row per cell, so they stay small whatever the number of customers.
+    table's latest month is the latest month with a buyer.  ``counts`` is read once:
+    each cohort's non-empty cells are gathered into a map from offset to customers
+    (never more entries than the table has months), and the grid is generated from
+    that map, so no join re-reads the counts or the order table behind them.
     """
-    counts = counts.filter(F.col("customers") > 0)
-    sizes = counts.filter(F.col("month_offset") == 0).select(
-        "cohort", F.col("customers").alias("cohort_size"))
+    if fill not in ("observed", "null", "zero"):
+        raise ValueError("fill must be 'observed', 'null' or 'zero'")
+    per_cohort = (counts.filter(F.col("customers") > 0)
+                  .groupBy("cohort")
+                  .agg(F.map_from_entries(F.collect_list(F.struct(
+                           F.col("month_offset").cast("bigint").alias("k"),
+                           F.col("customers").cast("bigint").alias("v")))).alias("_cells"),
+                       F.max(F.col("month_offset").cast("bigint")).alias("_span"))
+                  .withColumn("cohort_size", F.col("_cells")[F.lit(0).cast("bigint")])
+                  .filter(F.col("cohort_size").isNotNull()))
     if fill == "null":
-        cells = counts.join(sizes, "cohort")
+        cells = per_cohort.select("cohort", "cohort_size",
+                                  F.explode("_cells").alias("month_offset", "customers"))
     else:
-        per_cohort = (counts.groupBy("cohort")
-                      .agg(F.max(F.col("cohort") + F.col("month_offset")).alias("_last")))
         # one row per acquisition month, so this window over the whole frame stays tiny
         everything = Window.partitionBy()
-        per_cohort = per_cohort.join(sizes.select("cohort"), "cohort").select(
-            "cohort",
-            F.max("_last").over(everything).alias("last"),
-            F.min("cohort").over(everything).alias("first"))
-        width = (F.col("last") - F.col("cohort")) if fill == "observed" \
-            else (F.col("last") - F.col("first"))
-        grid = per_cohort.select("cohort", F.explode(F.sequence(F.lit(0), width)).alias("month_offset"))
-        cells = (grid.join(counts, ["cohort", "month_offset"], "left")
-                 .join(sizes, "cohort")
-                 .withColumn("customers", F.coalesce("customers", F.lit(0))))
+        last = F.max(F.col("cohort").cast("bigint") + F.col("_span")).over(everything)
+        width = (last - F.col("cohort")) if fill == "observed" \
+            else (last - F.min(F.col("cohort").cast("bigint")).over(everything))
+        cells = (per_cohort
+                 .select("cohort", "cohort_size", "_cells", width.alias("_width"))
+                 .select("cohort", "cohort_size", "_cells",
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_width")))
+                         .alias("month_offset"))
+                 .withColumn("customers",
+                             F.coalesce(F.col("_cells")[F.col("month_offset")], F.lit(0).cast("bigint"))))
     return cells.select(_month_label(F.col("cohort")).alias("cohort_month"),
                         F.col("month_offset").cast("int"),
                         F.col("customers").cast("bigint"),

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopvalue.operators import cohorts
-from shopvalue.operators.scalars import combine_rows
 from shopvalue.plans.inputs import cohort_cells, orders
 
 REPORT_YEARS = ["2018", "2019", "2020", "2021", "2022", "2023"]
@@ -55,6 +53,5 @@ def build_cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention and churn from cohorts built out of the shop's own orders."""
     cells = cohorts.build_cohort_matrix(orders(spark, tables_dir, "billing_email", "date_created"))
-    rates = cohorts.retention_overall(cells)
-    n = cells.agg(F.count_distinct("cohort_month").alias("cohorts"))
-    return combine_rows(rates, n).select("retention_rate", "churn_rate", "cohorts")
+    return cohorts.retention_overall(cells, count_cohorts=True).select(
+        "retention_rate", "churn_rate", "cohorts")
