@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopvalue.plans import clv, cohorts
+from shopvalue.plans import clv, cohorts, products, forecast, metrics, quality, loads, streams
 
 JOBS = {
     "order_lines_with_month": clv.order_lines_with_month,
@@ -32,8 +32,6 @@ JOBS = {
     "order_cohort_retention": cohorts.order_cohort_retention,
 }
 
-from shopvalue.plans import products  # noqa: E402
-
 JOBS.update({
     "product_matrix": products.product_matrix,
     "product_mean_std": products.product_mean_std,
@@ -48,8 +46,6 @@ JOBS.update({
     "kmeans_profile": products.kmeans_profile,
 })
 
-from shopvalue.plans import forecast  # noqa: E402
-
 JOBS.update({
     "history_lines": forecast.history_lines,
     "known_customer_lines": forecast.known_customer_lines,
@@ -68,8 +64,6 @@ JOBS.update({
     "ols_residual_diagnostics": forecast.ols_residual_diagnostics,
 })
 
-from shopvalue.plans import metrics  # noqa: E402
-
 JOBS.update({
     "load_customer_metrics": metrics.load_customer_metrics,
     "nonzero_ltv_customers": metrics.nonzero_ltv_customers,
@@ -83,8 +77,6 @@ JOBS.update({
     "nmf_profile_from_orders": metrics.nmf_profile_from_orders,
 })
 
-from shopvalue.plans import quality  # noqa: E402
-
 JOBS.update({
     "order_line_reconciliation": quality.order_line_reconciliation,
     "order_line_arrival_lag": quality.order_line_arrival_lag,
@@ -94,16 +86,12 @@ JOBS.update({
     "customer_ltv_quantiles_approx": quality.customer_ltv_quantiles_approx,
 })
 
-from shopvalue.plans import loads  # noqa: E402
-
 JOBS.update({
     "load_order_lines": loads.load_order_lines,
     "load_order_headers": loads.load_order_headers,
     "load_product_catalog": loads.load_product_catalog,
 })
 
-from shopvalue.plans import streams  # noqa: E402
-
 JOBS.update({
     "stream_order_lines": streams.stream_order_lines,
     "stream_customer_monthly_revenue": streams.stream_customer_monthly_revenue,
