@@ -182,3 +182,20 @@ def monthly_order_counts(lines: DataFrame) -> DataFrame:
                                "_m").select(CUSTOMER, "year_month",
                                             F.coalesce(F.col("_m")[F.col("year_month")], F.lit(0))
                                             .cast("bigint").alias("orders"))
+
+
+def monthly_order_matrix(lines: DataFrame) -> DataFrame:
+    """The same counts in wide form: one row per customer and one column per month
+    present (named ``YYYY-MM``, in calendar order), 0 where the customer has no order.
+
+    The month list is bounded by the table's time span; it is gathered first and
+    handed to ``pivot`` as its values, so the pivot is one aggregation by customer
+    and Spark does not scan for the distinct months itself.
+    """
+    keyed = _keyed_lines(lines).withColumn("year_month", year_month("date_created"))
+    per_month = (keyed.groupBy(CUSTOMER, "year_month")
+                 .agg(F.count_distinct("order_id").alias("orders")))
+    months = [r[0] for r in per_month.select("year_month").distinct().orderBy("year_month").collect()]
+    wide = per_month.groupBy(CUSTOMER).pivot("year_month", months).agg(F.first("orders"))
+    return wide.select(CUSTOMER, *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).cast("bigint").alias(m)
+                                   for m in months])

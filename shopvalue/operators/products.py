@@ -177,6 +177,35 @@ def boxcox_lambdas(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float
                    points: int = 101, rounds: int = 6) -> DataFrame:
     """Maximum-likelihood Box-Cox power per column, as ``(feature, lambda, loglik)``.
 
+    See :func:`fit_boxcox` for the search.
+    """
+    fit = fit_boxcox(df, cols, lo, hi, points, rounds)
+    return df.sparkSession.createDataFrame(
+        [(c, fit[c][0], fit[c][1]) for c in cols], "feature string, lambda double, loglik double")
+
+
+def boxcox_transform(df: DataFrame, cols: list[str], fit: dict[str, tuple[float, float, float]],
+                     key: str = CUSTOMER) -> DataFrame:
+    """Box-Cox transform of every column with its own fitted power.
+
+    ``fit`` maps each column to ``(lambda, loglik, shift)`` from :func:`fit_boxcox`.
+    A cell becomes ``x = value + shift`` (the column's minimum moved to 1), then
+    ``(x^lambda - 1) / lambda``, or ``ln x`` when lambda is 0.  A plain projection:
+    no shuffle, and the matrix keeps its partitioning.
+    """
+    out = []
+    for c in cols:
+        lam, _, shift = fit[c]
+        x = F.col(c).cast("double") + F.lit(shift)
+        y = F.log(x) if abs(lam) < 1e-12 else (F.pow(x, F.lit(lam)) - F.lit(1.0)) / F.lit(lam)
+        out.append(y.alias(c))
+    return df.select(key, *out)
+
+
+def fit_boxcox(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10.0,
+               points: int = 101, rounds: int = 6) -> dict[str, tuple[float, float, float]]:
+    """Maximum-likelihood Box-Cox power per column, as ``{column: (lambda, loglik, shift)}``.
+
     Each column is first shifted so its minimum is 1.  The likelihood is evaluated
     on a grid of lambdas over the column's value counts (whose size is the number of
     distinct values, not of customers), and the grid is narrowed around the best
@@ -217,5 +246,5 @@ def boxcox_lambdas(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float
                 width[c] = width[c] * (1.0 if edge else 4.0 / (points - 1))
     finally:
         shifted.unpersist()
-    return spark.createDataFrame([(c, float(best[c][0]), float(best[c][1])) for c in cols],
-                                 "feature string, lambda double, loglik double")
+    shifts = {r["feature"]: 1.0 - float(r["lo"]) for r in mins}
+    return {c: (float(best[c][0]), float(best[c][1]), shifts[c]) for c in cols}

@@ -85,3 +85,8 @@ def monthly_shop_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders per customer and month, zero-filled over every month present."""
     return clv.monthly_order_counts(clean_lines(spark, tables_dir, *LINE_KEYS))
+
+
+def monthly_order_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per customer, one column per month present, 0 where none."""
+    return clv.monthly_order_matrix(clean_lines(spark, tables_dir, *LINE_KEYS))

@@ -44,6 +44,12 @@ def boxcox_lambdas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prod.boxcox_lambdas(m, slugs)
 
 
+def boxcox_product_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product matrix with every column Box-Cox transformed by its fitted power."""
+    m, slugs = _matrix(spark, tables_dir)
+    return prod.boxcox_transform(m, slugs, prod.fit_boxcox(m, slugs))
+
+
 def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, slugs = _matrix(spark, tables_dir)
     return prod.pair_counts(m, slugs)

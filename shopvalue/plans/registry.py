@@ -20,6 +20,7 @@ JOBS = {
     "customer_value_summary": clv.customer_value_summary,
     "monthly_shop_revenue": clv.monthly_shop_revenue,
     "monthly_order_counts": clv.monthly_order_counts,
+    "monthly_order_matrix": clv.monthly_order_matrix,
     "load_cohort_counts": cohorts.load_cohort_counts,
     "cohorts_of_year": cohorts.cohorts_of_year,
     "retention_matrix": cohorts.retention_matrix,
@@ -38,6 +39,7 @@ JOBS.update({
     "standardized_product_matrix": products.standardized_product_matrix,
     "log_product_matrix": products.log_product_matrix,
     "boxcox_lambdas": products.boxcox_lambdas,
+    "boxcox_product_matrix": products.boxcox_product_matrix,
     "product_pair_counts": products.product_pair_counts,
     "product_density": products.product_density,
     "product_monthly_units": products.product_monthly_units,
