@@ -9,6 +9,7 @@ from shopvalue.functions.columns import year_month
 from shopvalue.operators import products as prod
 from shopvalue.operators import segments
 from shopvalue.plans.inputs import clean_lines, products
+from shopvalue.session import checkpointed
 
 CUSTOMER = "billing_email"
 
@@ -19,6 +20,12 @@ def _matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]
     return prod.product_matrix(lines, slugs), slugs
 
 
+def _written_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The product matrix written once, for jobs that read it several times."""
+    m, slugs = _matrix(spark, tables_dir)
+    return checkpointed(m), slugs
+
+
 def product_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units of each profiled product per customer, 0 where none."""
     return _matrix(spark, tables_dir)[0]
@@ -30,7 +37,7 @@ def product_mean_std(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardized_product_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m, slugs = _matrix(spark, tables_dir)
+    m, slugs = _written_matrix(spark, tables_dir)
     return prod.standardize(m, slugs)
 
 
@@ -46,7 +53,7 @@ def boxcox_lambdas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boxcox_product_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product matrix with every column Box-Cox transformed by its fitted power."""
-    m, slugs = _matrix(spark, tables_dir)
+    m, slugs = _written_matrix(spark, tables_dir)
     return prod.boxcox_transform(m, slugs, prod.fit_boxcox(m, slugs))
 
 
@@ -73,7 +80,7 @@ def product_monthly_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four segments of customers by standardized product mix (seed 123)."""
-    m, slugs = _matrix(spark, tables_dir)
+    m, slugs = _written_matrix(spark, tables_dir)
     return segments.kmeans_segments(m, slugs, k=4, seed=123).select(CUSTOMER, "segment")
 
 
@@ -85,6 +92,6 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean unscaled units per product and k-means segment."""
-    m, slugs = _matrix(spark, tables_dir)
+    m, slugs = _written_matrix(spark, tables_dir)
     seg = segments.kmeans_segments(m, slugs, k=4, seed=123)
     return segments.segment_profile(seg, slugs).withColumnRenamed("mean_value", "mean_units")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,13 +39,12 @@ def build_session(master: str | None = None, app_name: str = "shopvalue",
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """Folder for tables and stream checkpoints that jobs write.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    It lives under the shared folder named by ``spark.checkpoint.dir``.  When that
-    setting is missing and Spark runs in local mode, a fresh local folder is created
-    and registered as the checkpoint folder; on a cluster the setting is required,
-    because executors must all see the folder.
+    When that setting is missing and Spark runs in local mode, a fresh local folder
+    is created and registered as the checkpoint folder; on a cluster the setting is
+    required, because executors must all see the folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -55,7 +54,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = tempfile.mkdtemp(prefix="shopvalue-")
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
-    return os.path.join(base.rstrip("/"), "shopvalue", name)
+    elif spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """Folder for tables and stream checkpoints that jobs write, under :func:`checkpoint_base`."""
+    return os.path.join(checkpoint_base(spark).rstrip("/"), "shopvalue", name)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the shared checkpoint folder and read back.
+
+    For inputs a job reads several times around driver-side fits (statistics, then
+    model iterations, then scoring): every later read scans the written rows instead
+    of recomputing the scans and shuffles behind them, and a lost executor costs a
+    re-read, not a re-run of that lineage.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 _SHIPPED: set[str] = set()
