@@ -1,12 +1,11 @@
 """Customer segments by k-means, and segment profiles.
 
-The fit uses MLlib's ``KMeans`` (k-means|| start).  MLlib stops when centres move
-less than its tolerance, which can leave a customer closer to another segment's
-mean than to its own.  The result is therefore polished with Lloyd steps until
-the assignment is a fixed point: every customer is nearest the mean of its own
-segment.  Each polishing step is one aggregate that returns k x k partial sums,
-so only centroids reach the driver.  Segments are renumbered by sorted centroid,
-so labels do not depend on the order in which MLlib found the clusters.
+The fit uses MLlib's ``KMeans`` (k-means|| start) run until no centre moves.  An
+exact pass then checks that every customer is nearest the mean of its own
+segment, and Lloyd steps continue where one is not.  Each pass is one aggregate
+that returns k x (d + 2) sums, so only centroids reach the driver.  Segments are
+renumbered by sorted centroid, so labels do not depend on the order in which
+MLlib found the clusters.
 """
 
 from __future__ import annotations
@@ -22,60 +21,59 @@ CUSTOMER = "billing_email"
 
 
 def _sq_distances(feats: list[Column], centres: list[list[float]]) -> Column:
-    return F.array(*[sum(((f - F.lit(float(c))) ** 2 for f, c in zip(feats, centre)), F.lit(0.0))
+    """Array of squared Euclidean distances from the row to each centre."""
+    return F.array(*[sum(((f - F.lit(float(c))) * (f - F.lit(float(c))) for f, c in zip(feats, centre)),
+                         F.lit(0.0))
                      for centre in centres])
 
 
+def _index_of_min(dist: Column) -> Column:
+    return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
+
+
 def nearest(feats: list[Column], centres: list[list[float]]) -> Column:
     """Index of the nearest centre (first one on ties), as a column expression."""
-    d = _sq_distances(feats, centres)
-    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
+    return _index_of_min(_sq_distances(feats, centres))
 
 
-def _min_distance(feats: list[Column], centres: list[list[float]]) -> Column:
-    return F.array_min(_sq_distances(feats, centres))
+def _same_centres(a: list[list[float]], b: list[list[float]], rtol: float) -> bool:
+    return all(abs(x - y) <= rtol * max(1.0, abs(x), abs(y))
+               for ca, cb in zip(a, b) for x, y in zip(ca, cb))
 
 
 def lloyd_fixed_point(data: DataFrame, feats: list[str], centres: list[list[float]],
-                      max_steps: int = 100) -> tuple[list[list[float]], float]:
-    """Lloyd steps from ``centres`` until no customer changes segment.
-
-    Returns the final centres (each the mean of its segment) and the sum of squared
-    distances of customers to their own centre.  A segment that empties keeps its
-    previous centre.
+                      max_steps: int = 100, rtol: float = 1e-12) -> tuple[list[list[float]], float]:
+    """Lloyd steps from ``centres`` until every row is nearest the mean of its own segment.
+
+    Each step assigns every row to its nearest centre and returns, per segment, the
+    row count, the sum of squared distances and the coordinate sums: k x (d + 2)
+    numbers reach the driver.  When the segment means equal the centres (to ``rtol``,
+    relative), the assignment is a fixed point and the step is the last one: the
+    centres are returned with that assignment's cost.  Centres that are already a
+    fixed point, as a converged fit returns them, thus cost one pass over the data.
+    A segment that empties keeps its previous centre.
     """
     cols = [F.col(c) for c in feats]
     d = len(feats)
-
-    def step(prev, cur):
-        a = nearest(cols, prev) if prev is not None else F.lit(-1)
-        # assign first, then group on plain columns: the distance expressions are
-        # evaluated once per row instead of once per aggregate that mentions them
-        assigned = data.select(a.alias("a"), nearest(cols, cur).alias("b"),
-                               _min_distance(cols, cur).alias("_d"),
-                               *[c.alias(f"_x{i}") for i, c in enumerate(cols)])
-        rows = (assigned.groupBy("a", "b")
+    cur = [list(map(float, c)) for c in centres]
+    cost = 0.0
+    for _ in range(max_steps):
+        # distances are computed once per row, then the index and minimum read them
+        dist = data.select(_sq_distances(cols, cur).alias("_ds"),
+                           *[c.alias(f"_x{i}") for i, c in enumerate(cols)])
+        rows = (dist.select(_index_of_min(F.col("_ds")).alias("b"), F.array_min("_ds").alias("_d"),
+                            *[f"_x{i}" for i in range(d)])
+                .groupBy("b")
                 .agg(F.count("*").alias("n"), F.sum("_d").alias("cost"),
                      *[F.sum(f"_x{i}").alias(f"s{i}") for i in range(d)])
                 .collect())
-        changed = sum(r["n"] for r in rows if r["a"] != r["b"])
-        cost = sum(r["cost"] for r in rows)
-        new = [list(c) for c in cur]
-        for j in range(len(cur)):
-            grp = [r for r in rows if r["b"] == j]
-            n = sum(r["n"] for r in grp)
-            if n:
-                new[j] = [sum(r[f"s{i}"] for r in grp) / n for i in range(d)]
-        return changed, cost, new
-
-    _, _, cur = step(None, centres)
-    prev = centres
-    cost = 0.0
-    for _ in range(max_steps):
-        changed, cost, nxt = step(prev, cur)
-        if changed == 0:
+        cost = float(sum(r["cost"] for r in rows))
+        means = [list(c) for c in cur]
+        for r in rows:
+            means[r["b"]] = [r[f"s{i}"] / r["n"] for i in range(d)]
+        if _same_centres(means, cur, rtol):
             return cur, cost
-        prev, cur = cur, nxt
+        cur = means
     return cur, cost
 
 
@@ -93,12 +91,14 @@ def placed_vectors(data: DataFrame, feats: list[str], key: str = CUSTOMER) -> Da
 
 
 def fit_kmeans_vectors(vectors: DataFrame, feats: list[str], k: int, seed: int,
-                       max_iter: int = 300, tol: float = 1e-4) -> tuple[list[list[float]], float]:
+                       max_iter: int = 300, tol: float = 0.0) -> tuple[list[list[float]], float]:
     """Centres and cost of a k-means fit on placed vectors, ending at a Lloyd fixed point.
 
-    MLlib iterates until centres move less than ``tol``; a few Lloyd passes then
-    settle the assignment exactly (an MLlib pass is cheaper, but running it to a
-    zero tolerance takes many more of them).
+    MLlib iterates until no centre moves (``tol`` 0), which is a fixed point of its
+    own assignment; its iterations are cheaper than a DataFrame pass.  One exact
+    pass then confirms the fixed point with plain Euclidean distances (MLlib
+    computes them through norms), and continues with Lloyd steps when a row near a
+    tie would change segment or MLlib stopped at ``max_iter``.
     """
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
     start = [list(map(float, c)) for c in model.clusterCenters()]

@@ -49,6 +49,46 @@ def test_elbow_k1_is_total_sum_of_squares(spark):
     assert sse[3] <= sse[1]
 
 
+def _nearest_own_mean(x, labels, k):
+    """True when every row is (within 1e-9 relative) nearest the mean of its own group."""
+    means = np.array([x[labels == j].mean(0) for j in range(k) if np.any(labels == j)])
+    ids = np.array([j for j in range(k) if np.any(labels == j)])
+    own = np.searchsorted(ids, labels)
+    d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
+    return bool(np.all(d[np.arange(len(x)), own] <= d.min(1) * (1 + 1e-9) + 1e-12)), d[np.arange(len(x)), own].sum()
+
+
+def test_kmeans_on_the_product_matrix_is_a_fixed_point(spark, sf001):
+    from shopvalue.plans import products as product_jobs
+    m = product_jobs.product_matrix(spark, sf001)
+    cols = [c for c in m.columns if c != "billing_email"]
+    seg = product_jobs.kmeans_segments(spark, sf001)
+    got = {r["billing_email"]: r["segment"] for r in seg.collect()}   # the NULL email is one customer
+    rows = m.collect()
+    assert len(got) == len(rows)
+    x = np.array([[float(r[c]) for c in cols] for r in rows])
+    labels = np.array([got[r["billing_email"]] for r in rows])
+    assert set(labels) == {0, 1, 2, 3}
+    sd = x.std(0)
+    z = np.where(sd > 0, (x - x.mean(0)) / np.where(sd > 0, sd, 1.0), 0.0)
+    assert _nearest_own_mean(z, labels, 4)[0]
+
+
+def test_elbow_cost_is_the_cost_of_a_fixed_point(spark, sf001):
+    from shopvalue.plans import products as product_jobs
+    m = product_jobs.product_matrix(spark, sf001)
+    cols = [c for c in m.columns if c != "billing_email"]
+    x = np.array([[float(r[c]) for c in cols] for r in m.select(*cols).collect()])
+    for k in (3, 7):
+        centres, cost = segments.fit_kmeans(m.select("billing_email", *[F.col(c).cast("double") for c in cols]),
+                                            cols, k, seed=333)
+        labels = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1).argmin(1)
+        ok, own_cost = _nearest_own_mean(x, labels, k)
+        assert ok
+        assert cost == pytest.approx(own_cost, rel=1e-9)
+        assert cost <= ((x - x.mean(0)) ** 2).sum()
+
+
 def test_segment_profile_rounds_half_to_even(spark):
     df = spark.createDataFrame([(0, 2.0), (0, 3.0), (1, 3.0), (1, 4.0)], "segment int, v double")
     got = {r["segment"]: r["mean_value"] for r in segments.segment_profile(df, ["v"]).collect()}
