@@ -210,8 +210,11 @@ def fit_boxcox(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10
     on a grid of lambdas over the column's value counts (whose size is the number of
     distinct values, not of customers), and the grid is narrowed around the best
     point round by round, or moved when the best point is on its edge.  Each round
-    is one aggregate returning ``columns x points`` numbers.  A constant column
-    raises ``ValueError``.
+    is one aggregate returning ``columns x points`` numbers.  Near its maximum f is
+    quadratic, so the gain of a round is about the error left before it: a column
+    whose best point is inside the grid and gained at most 1e-9 x |f| in a round
+    is finished, and later rounds evaluate only the other columns.  A constant
+    column raises ``ValueError``.
     """
     counts = value_counts(df, cols)
     mins = counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
@@ -225,23 +228,29 @@ def fit_boxcox(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10
     centre = {c: (lo + hi) / 2 for c in cols}
     width = {c: (hi - lo) / 2 for c in cols}
     best: dict[str, tuple[float, float]] = {}
+    done: set[str] = set()
     try:
         for _ in range(rounds):
+            open_cols = [c for c in cols if c not in done]
+            if not open_cols:
+                break
             cand = [(c, centre[c] - width[c] + 2 * width[c] * i / (points - 1))
-                    for c in cols for i in range(points)]
+                    for c in open_cols for i in range(points)]
             lambdas = spark.createDataFrame(cand, "feature string, lam double")
             by_col: dict[str, list[tuple[float, float]]] = {}
             for r in _boxcox_loglik(shifted, lambdas).collect():
                 if r["loglik"] is not None and not math.isnan(r["loglik"]):
                     by_col.setdefault(r["feature"], []).append((r["lam"], r["loglik"]))
-            for c in cols:
+            for c in open_cols:
                 pts = sorted(by_col.get(c, []))
                 if not pts:
                     continue
                 lam, ll = max(pts, key=lambda p: p[1])
+                edge = lam in (pts[0][0], pts[-1][0])
+                if c in best and not edge and ll - best[c][1] <= 1e-9 * abs(ll):
+                    done.add(c)
                 if c not in best or ll >= best[c][1]:
                     best[c] = (lam, ll)
-                edge = lam in (pts[0][0], pts[-1][0])
                 centre[c] = best[c][0]
                 width[c] = width[c] * (1.0 if edge else 4.0 / (points - 1))
     finally:
