@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .text import let, split_words, windows
+from .text import let, split_words, window_hashes
 
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows whose repetition within one text counts.
@@ -66,8 +66,7 @@ def repeated_words(words: Column, size: int = REPEAT_WINDOW) -> Column:
         gaps = let(starts, lambda s: F.transform(s, lambda x, k: F.least(F.lit(size), F.get(s, k + 1) - x)))
         return F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
 
-    hashes = windows(words, size, lambda window, _: F.xxhash64(window))
-    return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
+    return let(window_hashes(words, size), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
 
 
 def too_short(n_words: Column) -> Column:
@@ -87,7 +86,7 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda text, words: 10 * count_characters(text, SYMBOLS) > F.size(words)),
     Rule("shouting", lambda text, words: 5 * count_characters(text, "!") > F.size(words)),
-    Rule("word_length", lambda text, words: ~(word_characters(text) / F.size(words)).between(2, 20)),
+    Rule("word_length", lambda text, words: ~word_characters(text).between(2 * F.size(words), 20 * F.size(words))),
     Rule("repeated_lines", lambda text, words: let(duplicate_lines(text), lambda n: (n > 2) & (
         10 * n > 3 * F.size(F.split(text, "\n"))))),
 )

@@ -27,15 +27,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from xxhash import xxh64_intdigest
 
 from ..session import checkpointed, ship_package
 from .components import connected_components
-from .text import ascii_lower, let, split_words, windows
 
 MAX_DISTANCE = 3
 #: Lowest bit and width of the segments; a shorter one is a 23-bit word whose other bits are zero.
@@ -44,28 +44,25 @@ SEGMENTS = ((0, 23), (23, 23), (46, 18))
 GENERATOR = 0b101011100011
 
 
-def shingle_hashes(text: Column, shingle: int = 3) -> Column:
-    """XXH64 hashes (seed 42) of the text's runs of ``shingle`` words; of all words if there are fewer."""
-    def hashes(words: Column) -> Column:
-        return F.when(F.size(words) >= shingle, windows(words, shingle, lambda w, _: F.xxhash64(F.array_join(w, " ")))
-                      ).when(F.size(words) > 0, F.array(F.xxhash64(F.array_join(words, " ")))
-                             ).otherwise(F.array().cast("array<bigint>"))
-    return let(split_words(ascii_lower(F.coalesce(text, F.lit("")))), hashes)
-
-
-def majority_bits(hashes: pd.Series) -> pd.Series:
-    """One word per list of hashes, each bit 1 if it is set in more than half of them."""
-    def vote(h: np.ndarray) -> int:
-        ones = np.zeros(64, np.int64)
-        for part in np.array_split(np.ascontiguousarray(h, np.int64), len(h) // 10_000 + 1):
-            ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-        return np.packbits(2 * ones > len(h), bitorder="little").view(np.int64)[0]
-    return pd.Series([vote(h) for h in hashes], dtype="int64")
+def simhash(text: str | None, shingle: int = 3) -> int:
+    """The fingerprint of one text, as a signed 64-bit number."""
+    words = (text or "").encode().lower().split()  # on bytes, both know ASCII letters and white space only
+    if 0 < len(words) < shingle:
+        hashes = [xxh64_intdigest(b" ".join(words), 42)]
+    else:
+        runs = map(b" ".join, zip(*(words[i:] for i in range(shingle))))
+        hashes = list(map(xxh64_intdigest, runs, repeat(42)))
+    ones = np.zeros(64, np.int64)
+    for part in np.array_split(np.array(hashes, np.uint64), len(hashes) // 10_000 + 1):
+        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     """The 64-bit SimHash fingerprint of ``text`` as a bigint."""
-    return F.pandas_udf(majority_bits, "bigint")(shingle_hashes(text, shingle))
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+    return F.pandas_udf(prints, "bigint")(text)
 
 
 def _remainder(word: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: What separates words when only ASCII white space does.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: What separates words when every ASCII character but letters and digits does.
+#: What separates words in lower case when every ASCII character but letters and digits does.
 ASCII_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -24,21 +24,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, UPPER, UPPER.lower())
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
 def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
     """The words of ``text`` between ``separators``; none for NULL."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
+    parts = F.split(F.coalesce(text, F.lit("")), separators)
+    return let(parts, lambda p: F.when(_edges(p) > 0, F.array_remove(p, "")).otherwise(p))
 
 
-def windows(words: Column, size: int, make: Callable[[Column, Column], Column]) -> Column:
-    """``make(words of the window, its start from 1)`` for each run of ``size`` words.
+def count_words(text: Column, separators: str = WHITE_SPACE) -> Column:
+    """How many words :func:`split_words` finds."""
+    parts = F.split(F.coalesce(text, F.lit("")), separators)
+    return let(parts, lambda p: F.greatest(F.size(p) - _edges(p), F.lit(0)))
 
-    NULL if there are fewer words, since ``sequence`` would count downwards.
+
+def _edges(parts: Column) -> Column:
+    """Empty strings among ``parts``: before a leading and after a trailing separator."""
+    return (parts[0] == "").cast("int") + (F.element_at(parts, -1) == "").cast("int")
+
+
+def window_hashes(words: Column, size: int) -> Column:
+    """For each position of ``words`` the hash of the ``size`` words from there on.
+
+    The last windows hold fewer words, so none of them equals another.  Pass a variable of
+    :func:`let`, as ``words`` is read for every window.
     """
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1)))
-    return F.transform(starts, lambda i: make(F.slice(words, i, size), i))
+    return F.transform(words, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, size))))
 
 
 def row_keys(id_col: Column, text: Column) -> list[Column]:
