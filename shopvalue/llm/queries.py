@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import decontaminate, quality_rules, simhash
+from . import decontaminate, pieces, quality_rules, simhash, token_counts
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +31,16 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         F.col("root.id").alias("component_id"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
+    """Tokens of every document, and how many characters fit into ``limit`` tokens; reads ``$TOKENIZER_DIR``."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_counts.count_tokens(table(spark, tables_dir, "documents"), file, limit)
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "n_fit")
+
+
+def encode_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and whether decoding restores its text; reads ``$TOKENIZER_DIR``."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(table(spark, tables_dir, "documents"), file)
