@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import decontaminate, pieces, quality_rules, simhash, token_counts
+from . import decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash, token_counts, toxicity, url_filter
+
+#: What is decided about whole sites and sections of the crawl.
+SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +47,45 @@ def encode_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document and whether decoding restores its text; reads ``$TOKENIZER_DIR``."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_documents(table(spark, tables_dir, "documents"), file)
+
+
+def find_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return licences.find_licences(table(spark, tables_dir, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the site rules, or else the URL's template, allow every page."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def select_like_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws as large a share of all documents as is labelled good, preferring those like the good ones."""
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    docs = table(spark, tables_dir, "documents").join(labels, "doc_id", "left")
+    return resampling.resample(docs, F.col("quality") == 1, share)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from two thirds of the labels."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    model = toxicity.fit(docs.join(labels, "doc_id").select("text", "label"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    found = personal_data.span_report(table(spark, tables_dir, "documents"))
+    kinds = list(personal_data.KINDS)
+    order = F.array(*map(F.lit, [*kinds, *personal_data.CANDIDATES]))
+    places = F.array_sort(F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("places", lambda s: s["rank"] <= len(kinds))
+    count = lambda kind: F.size(F.filter("places", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", places.alias("places")).select(
+        "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("places").alias("spans"))
