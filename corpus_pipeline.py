@@ -6,11 +6,12 @@ its result is written as Parquet and read again, so a later failure repeats one
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopvalue.llm import decontaminate, quality_rules, simhash
+from shopvalue.llm import decontaminate, personal_data, pieces, quality_rules, simhash
 from shopvalue.llm.queries import table
 from shopvalue.session import work_dir
 
@@ -30,10 +31,22 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return decontaminate.remove_contaminated(docs, table(spark, tables_dir, "benchmark"))
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by their kind."""
+    return personal_data.mask_documents(docs)
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The ids that the SentencePiece model in ``$TOKENIZER_DIR`` gives every document."""
+    return pieces.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
     ("benchmark leaks", drop_benchmark_leaks),
+    ("personal data", mask_personal_data),
+    ("pieces", encode_pieces),
 ]
 
 
