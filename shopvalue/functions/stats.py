@@ -1,53 +1,53 @@
 """Distribution tails for regression inference, on model-sized numbers.
 
 Only a handful of statistics per fit pass through these functions, on the
-driver; none of them touches rows.  The regularized incomplete beta function is
-evaluated by its continued fraction (modified Lentz method), which gives the
-Student t and F tails.
+driver; none of them touches rows.  The Student t and F tails are regularized
+incomplete beta functions, integrated numerically.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _betacf(a: float, b: float, x: float, iters: int = 500, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(20)
+
+
+def betainc(a: float, b: float, x: float, panels: int = 100) -> float:
+    """Regularized incomplete beta I_x(a, b), for a and b of at least 1/2.
+
+    With x = sin(u)^2 the integrand is 2 sin(u)^(2a-1) cos(u)^(2b-1), which is smooth
+    and has one peak.  Gauss-Legendre panels cover the part of [0, u] where it is not
+    negligible beside its largest value there.
+    """
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+
+    def log_density(u):
+        return (2 * a - 1) * np.log(np.sin(u)) + (2 * b - 1) * np.log(np.cos(u))
+
+    high = math.asin(math.sqrt(x))
+    peak = min(high, math.atan2(math.sqrt(2 * a - 1), math.sqrt(2 * b - 1)) or high)
+    top = log_density(peak)
+
+    def edge(inside: float, outside: float) -> float:
+        for _ in range(60):
+            middle = (inside + outside) / 2
+            if middle > 0 and log_density(middle) > top - 45:
+                inside = middle
+            else:
+                outside = middle
+        return outside
+
+    low = edge(peak, 0.0)
+    high = high if log_density(high) > top - 45 else edge(peak, high)
+    edges = np.linspace(low, high, panels + 1)
+    half = (edges[1:] - edges[:-1])[:, None] / 2
+    u = edges[:-1, None] + half * (NODES + 1)
+    area = float((half * WEIGHTS * np.exp(log_density(u) - top)).sum())
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return min(1.0, 2 * area * math.exp(float(top) - log_beta))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -84,31 +84,28 @@ def f_upper_tail(f: float, d1: float, d2: float) -> float:
 
 
 def skew_z(skew: float, n: float) -> float:
-    """D'Agostino's normal score of the sample skewness (needs n >= 8)."""
-    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-             / ((n - 2) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1.0 + math.sqrt(2 * (beta2 - 1))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """D'Agostino's normal score of the sample skewness (needs n >= 8): delta asinh(Y / alpha)."""
+    y = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    kurtosis = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(y * math.sqrt((w_squared - 1) / 2)) / math.sqrt(math.log(w_squared) / 2)
 
 
 def kurtosis_z(kurt: float, n: float) -> float:
-    """Anscombe and Glynn's normal score of the sample kurtosis (not excess)."""
-    e = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(var)
-    sqrtbeta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                 * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / sqrtbeta1 ** 2))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
+    """Anscombe and Glynn's normal score of the sample kurtosis (not excess).
+
+    A linear function of 1 / chi-square with ``freedom`` degrees matches the first three
+    moments of the kurtosis; its cube root is nearly normal.
+    """
+    mean = 3 * (n - 1) / (n + 1)
+    deviation = math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    skewness = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / skewness * (2 / skewness + math.hypot(1, 2 / skewness))
+    scale = 1 + (kurt - mean) / deviation * math.sqrt(2 / (freedom - 4))
+    if scale == 0:
         return math.nan
-    term2 = math.copysign(((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    spread = 2 / (9 * freedom)
+    return (1 - spread - math.cbrt((1 - 2 / freedom) / scale)) / math.sqrt(spread)
 
 
 def omnibus(skew: float, kurt: float, n: float) -> float:

@@ -174,7 +174,7 @@ def _boxcox_loglik(counts: DataFrame, lambdas: DataFrame) -> DataFrame:
 
 
 def boxcox_lambdas(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10.0,
-                   points: int = 101, rounds: int = 6) -> DataFrame:
+                   points: int = 101, rounds: int = 60) -> DataFrame:
     """Maximum-likelihood Box-Cox power per column, as ``(feature, lambda, loglik)``.
 
     See :func:`fit_boxcox` for the search.
@@ -203,13 +203,14 @@ def boxcox_transform(df: DataFrame, cols: list[str], fit: dict[str, tuple[float,
 
 
 def fit_boxcox(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10.0,
-               points: int = 101, rounds: int = 6) -> dict[str, tuple[float, float, float]]:
+               points: int = 101, rounds: int = 60) -> dict[str, tuple[float, float, float]]:
     """Maximum-likelihood Box-Cox power per column, as ``{column: (lambda, loglik, shift)}``.
 
     Each column is first shifted so its minimum is 1.  The likelihood is evaluated
     on a grid of lambdas over the column's value counts (whose size is the number of
-    distinct values, not of customers), and the grid is narrowed around the best
-    point round by round, or moved when the best point is on its edge.  Each round
+    distinct values, not of customers).  While the best point is on the grid's edge the
+    grid moves there and doubles; once the maximum lies inside, it is narrowed round by
+    round.  Each round
     is one aggregate returning ``columns x points`` numbers.  Near its maximum f is
     quadratic, so the gain of a round is about the error left before it: a column
     whose best point is inside the grid and gained at most 1e-9 x |f| in a round
@@ -252,8 +253,10 @@ def fit_boxcox(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10
                 if c not in best or ll >= best[c][1]:
                     best[c] = (lam, ll)
                 centre[c] = best[c][0]
-                width[c] = width[c] * (1.0 if edge else 4.0 / (points - 1))
+                width[c] = width[c] * (2.0 if edge else 4.0 / (points - 1))
     finally:
         shifted.unpersist()
+    if len(done) < len(cols):
+        raise RuntimeError(f"Box-Cox found no maximum for {sorted(set(cols) - done)}")
     shifts = {r["feature"]: 1.0 - float(r["lo"]) for r in mins}
     return {c: (float(best[c][0]), float(best[c][1]), shifts[c]) for c in cols}

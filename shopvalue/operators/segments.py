@@ -41,40 +41,47 @@ def _same_centres(a: list[list[float]], b: list[list[float]], rtol: float) -> bo
                for ca, cb in zip(a, b) for x, y in zip(ca, cb))
 
 
-def lloyd_fixed_point(data: DataFrame, feats: list[str], centres: list[list[float]],
-                      max_steps: int = 100, rtol: float = 1e-12) -> tuple[list[list[float]], float]:
+def lloyd_fixed_point(data: DataFrame, feats: list[str], centres: list[list[float]], k: int | None = None,
+                      rtol: float = 1e-12) -> tuple[list[list[float]], float]:
     """Lloyd steps from ``centres`` until every row is nearest the mean of its own segment.
 
     Each step assigns every row to its nearest centre and returns, per segment, the
-    row count, the sum of squared distances and the coordinate sums: k x (d + 2)
-    numbers reach the driver.  When the segment means equal the centres (to ``rtol``,
-    relative), the assignment is a fixed point and the step is the last one: the
-    centres are returned with that assignment's cost.  Centres that are already a
-    fixed point, as a converged fit returns them, thus cost one pass over the data.
-    A segment that empties keeps its previous centre.
+    row count, the sum of squared distances, the coordinate sums and the farthest
+    row: k x (2 d + 3) numbers reach the driver.  Centres that are already a fixed
+    point, as a converged fit returns them, thus cost one pass over the data.
+
+    While there are fewer than ``k`` segments with rows, the rows farthest from their
+    centres become centres too, so the fit ends with ``k`` segments unless there are
+    fewer distinct rows.  Every step but the last lowers the cost, so the steps end.
     """
     cols = [F.col(c) for c in feats]
     d = len(feats)
+    k = k or len(centres)
     cur = [list(map(float, c)) for c in centres]
-    cost = 0.0
-    for _ in range(max_steps):
+    before = float("inf")
+    while True:
         # distances are computed once per row, then the index and minimum read them
         dist = data.select(_sq_distances(cols, cur).alias("_ds"),
-                           *[c.alias(f"_x{i}") for i, c in enumerate(cols)])
+                           *[c.cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
+        point = F.array(*[f"_x{i}" for i in range(d)])
         rows = (dist.select(_index_of_min(F.col("_ds")).alias("b"), F.array_min("_ds").alias("_d"),
                             *[f"_x{i}" for i in range(d)])
                 .groupBy("b")
                 .agg(F.count("*").alias("n"), F.sum("_d").alias("cost"),
+                     F.max(F.struct("_d", point.alias("at"))).alias("far"),
                      *[F.sum(f"_x{i}").alias(f"s{i}") for i in range(d)])
                 .collect())
         cost = float(sum(r["cost"] for r in rows))
-        means = [list(c) for c in cur]
-        for r in rows:
-            means[r["b"]] = [r[f"s{i}"] / r["n"] for i in range(d)]
-        if _same_centres(means, cur, rtol):
+        means = {r["b"]: [r[f"s{i}"] / r["n"] for i in range(d)] for r in rows}
+        far = sorted((r["far"] for r in rows if r["far"]["_d"] > 0), key=lambda f: f["_d"], reverse=True)
+        if len(rows) < k and far:
+            cur = [*means.values(), *(list(f["at"]) for f in far[:k - len(rows)])]
+            before = float("inf")
+            continue
+        settled = [means.get(i, c) for i, c in enumerate(cur)]
+        if _same_centres(settled, cur, rtol) or cost >= before:
             return cur, cost
-        cur = means
-    return cur, cost
+        cur, before = settled, cost
 
 
 def placed_vectors(data: DataFrame, feats: list[str], key: str = CUSTOMER) -> DataFrame:
@@ -102,7 +109,7 @@ def fit_kmeans_vectors(vectors: DataFrame, feats: list[str], k: int, seed: int,
     """
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
     start = [list(map(float, c)) for c in model.clusterCenters()]
-    centres, cost = lloyd_fixed_point(vectors, feats, start)
+    centres, cost = lloyd_fixed_point(vectors, feats, start, k)
     return sorted(centres), cost
 
 

@@ -239,3 +239,24 @@ def test_standardize_uses_population_std(spark):
     a = np.array([r["a"] for r in out])
     assert a == pytest.approx(list((x[:, 0] - x[:, 0].mean()) / x[:, 0].std()))
     assert all(r["b"] == 0.0 for r in out)
+
+
+def test_kmeans_fills_every_segment_despite_a_far_outlier(spark):
+    from shopvalue.operators.segments import kmeans_segments
+
+    values = [0.0] * 500 + [1.0] * 300 + [2.0] * 100 + [50.0] * 3 + [5000.0]
+    rows = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "billing_email string, x double")
+    assert kmeans_segments(rows, ["x"], k=4).select("segment").distinct().count() == 4
+
+
+def test_boxcox_finds_the_maximum_of_a_rare_product(spark):
+    from shopvalue.operators.products import fit_boxcox
+
+    rows = spark.createDataFrame([(str(i), int(i < 10)) for i in range(1000)], "billing_email string, x int")
+    assert abs(fit_boxcox(rows, ["x"])["x"][0] + 1000 / (10 * 0.6931471805599453)) < 0.1
+
+
+def test_zero_skewness_scores_zero():
+    from shopvalue.functions.stats import skew_z
+
+    assert skew_z(0.0, 100) == 0.0
