@@ -29,16 +29,21 @@ def hashed_features(text: Column) -> Column:
 
 
 def log_ratios(docs: DataFrame, text_col: str, is_target: Column) -> np.ndarray:
-    """Log ratio of each counter's share in the target and in all texts, counted once more than seen."""
-    counts = np.ones((2, BUCKETS))
+    """Log ratio of each counter's share in the target and in all texts.
+
+    The target's shares start from those of all texts, worth :data:`BUCKETS` words, so that
+    rarely seen words say little.
+    """
+    counts = np.zeros((2, BUCKETS))
     seen = (docs.select(F.coalesce(is_target, F.lit(False)).cast("long").alias("target"), F.explode(hashed_features(F.col(text_col))).alias("b"))
             .groupBy("b").agg(F.sum("target"), F.count("*")))
     for bucket, target, total in seen.collect():  # at most BUCKETS rows
-        counts[:, bucket] += target, total
-    if counts[0].sum() == BUCKETS:
+        counts[:, bucket] = target, total
+    if not counts[0].any():
         return np.zeros(BUCKETS)
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(shares[0] / shares[1])
+    target, share = counts[0], counts[1] / counts[1].sum()
+    smoothed = (target + BUCKETS * share) / (target.sum() + BUCKETS)
+    return np.log(np.divide(smoothed, share, out=np.ones(BUCKETS), where=share > 0))
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
