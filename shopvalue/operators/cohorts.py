@@ -100,7 +100,7 @@ def retention_report(spark: SparkSession, cells: DataFrame, years: list[str]) ->
             .unionByName(overall).orderBy("_pos").drop("_pos"))
 
 
-def _month_label(m):
+def month_label(m):
     """Text ``YYYY-MM`` of a month index ``12 * year + month``."""
     return F.format_string("%04d-%02d", F.floor((m - 1) / 12).cast("int"),
                            ((m - 1) % 12 + 1).cast("int"))
@@ -168,7 +168,7 @@ def cohort_grid(counts: DataFrame, fill: str = "observed") -> DataFrame:
                          .alias("month_offset"))
                  .withColumn("customers",
                              F.coalesce(F.col("_cells")[F.col("month_offset")], F.lit(0).cast("bigint"))))
-    return cells.select(_month_label(F.col("cohort")).alias("cohort_month"),
+    return cells.select(month_label(F.col("cohort")).alias("cohort_month"),
                         F.col("month_offset").cast("int"),
                         F.col("customers").cast("bigint"),
                         F.col("cohort_size").cast("bigint"))

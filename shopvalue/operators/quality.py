@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shopvalue.functions.columns import seconds_between, year_month
 
 DAY_SECONDS = 86400
+#: An order's latest change; compares by time, then by id.
+LATEST = "struct<changed_at:timestamp_ntz,change_id:bigint,status:string>"
 
 
 def line_reconciliation(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -50,30 +52,29 @@ def arrival_lag(raw_lines: DataFrame) -> DataFrame:
                     (F.col("late_lines") / F.col("lines")).alias("late_share"), "max_lag_days"))
 
 
-def latest_status(changes: DataFrame) -> DataFrame:
-    """Per order: the latest change (greatest ``changed_at``, ties to the greater
-    ``change_id``) and the number of distinct changes.  Repeated events count once."""
-    order = F.struct("changed_at", "change_id")
-    return (changes.groupBy("order_id")
-            .agg(F.max_by(F.struct("status", "changed_at", "change_id"), order).alias("_l"),
-                 F.count_distinct("change_id").alias("changes"))
-            .select("order_id", F.col("_l.status").alias("status"),
-                    F.col("_l.changed_at").alias("changed_at"),
-                    F.col("_l.change_id").alias("change_id"), "changes"))
+def order_status_table(orders: DataFrame) -> DataFrame:
+    """The order table before any change: one row per order with the status it came with."""
+    return orders.select("order_id", F.col("status").alias("header_status"), F.lit(True).alias("in_headers"),
+                         F.lit(None).cast(LATEST).alias("latest"), F.array().cast("array<bigint>").alias("change_ids"))
 
 
-def merge_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Order table with each order's status replaced by its latest change.
+def upsert_status(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """``table`` (see :func:`order_status_table`) with ``changes`` merged in by ``order_id``.
 
-    The result depends only on the set of changes, so applying a change again, or
-    in another order, gives the same rows.
+    An order keeps the ids of its changes (a handful) and the latest of them, so changes may
+    come again, in parts and in any order.  Changes of unknown orders add a row.
     """
-    latest = latest_status(changes)
-    head = orders.select("order_id", F.col("status").alias("header_status"), F.lit(True).alias("_in"))
-    j = latest.join(head, "order_id", "full_outer")
-    return j.select("order_id",
-                    F.coalesce("status", "header_status").alias("status"),
-                    F.col("changed_at").alias("status_changed_at"),
-                    "header_status",
-                    F.coalesce("_in", F.lit(False)).alias("in_headers"),
-                    F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"))
+    change = F.struct("changed_at", "change_id", "status").cast(LATEST)
+    fresh = changes.groupBy("order_id").agg(F.max(change).alias("new"), F.collect_set("change_id").alias("new_ids"))
+    none = F.array().cast("array<bigint>")
+    return table.join(fresh, "order_id", "full_outer").select(
+        "order_id", "header_status", F.coalesce("in_headers", F.lit(False)).alias("in_headers"),
+        F.greatest("latest", "new").alias("latest"),
+        F.array_sort(F.array_union(F.coalesce("change_ids", none), F.coalesce("new_ids", none))).alias("change_ids"))
+
+
+def current_status(table: DataFrame) -> DataFrame:
+    """Each order's status: that of its latest change, or else the one it came with."""
+    return table.select("order_id", F.coalesce("latest.status", "header_status").alias("status"),
+                        F.col("latest.changed_at").alias("status_changed_at"), "header_status", "in_headers",
+                        F.size("change_ids").cast("bigint").alias("changes"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.functions.columns import year_month
 from shopvalue.operators import approx, quality
 from shopvalue.plans.inputs import clean_lines, orders
+from shopvalue.session import work_dir
 from shopvalue.sources import tables
 
 
@@ -22,10 +25,16 @@ def order_line_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order's latest status from the change feed merged into the order table."""
+    """Upserts each order's latest status from the change feed into a table of all orders.
+
+    The table before and after the merge lies in the work folder.
+    """
+    folder = work_dir(spark, f"order_status/{uuid.uuid4().hex}")
+    quality.order_status_table(orders(spark, tables_dir, "order_id", "status")).write.parquet(f"{folder}/0")
     changes = tables.read_status_changes(spark, tables_dir,
                                          ["change_id", "order_id", "status", "changed_at"])
-    return quality.merge_status(orders(spark, tables_dir, "order_id", "status"), changes)
+    quality.upsert_status(spark.read.parquet(f"{folder}/0"), changes).write.parquet(f"{folder}/1")
+    return quality.current_status(spark.read.parquet(f"{folder}/1"))
 
 
 def monthly_active_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopvalue.plans import clv, cohorts, products, forecast, metrics, quality, loads, streams
+from shopvalue.plans import clv, cohorts, products, forecast, metrics, orders, quality, loads, streams
 
 JOBS = {
     "order_lines_with_month": clv.order_lines_with_month,
@@ -88,6 +88,14 @@ JOBS.update({
     "customer_ltv_quantiles_approx": quality.customer_ltv_quantiles_approx,
 })
 
+JOBS.update({
+    "customer_net_value": orders.customer_net_value,
+    "cohort_value_curve": orders.cohort_value_curve,
+    "merge_customer_addresses": orders.merge_customer_addresses,
+    "products_bought_together": orders.products_bought_together,
+    "metric_decile_pairs": orders.metric_decile_pairs,
+})
+
 JOBS.update({
     "load_order_lines": loads.load_order_lines,
     "load_order_headers": loads.load_order_headers,

@@ -35,7 +35,9 @@ ODD_CHECKED = ["customer_monthly_revenue", "basic_clv", "basic_clv_order_grain",
                "customer_lifespan", "product_matrix", "product_pair_counts", "training_set",
                "known_customer_lines", "order_line_reconciliation", "order_line_arrival_lag",
                "merge_order_status", "build_cohort_matrix", "retention_by_year",
-               "load_customer_metrics", "upstream_metrics_check", "monthly_order_counts"]
+               "load_customer_metrics", "upstream_metrics_check", "monthly_order_counts",
+               "customer_net_value", "cohort_value_curve", "merge_customer_addresses",
+               "products_bought_together", "metric_decile_pairs"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)

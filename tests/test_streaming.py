@@ -100,7 +100,10 @@ def test_status_stream_ignores_late_and_repeated_events(spark):
     landing = _release(folder, 3)
     got = jobs.stream_order_status(spark, landing, tempfile.mkdtemp(prefix="stream-status-"),
                                    max_files_per_trigger=1)
-    ok, msg = rows_equal(spark_rows(got), spark_rows(quality.latest_status(df)))
+    merged = quality.upsert_status(quality.order_status_table(df.limit(0)), df)
+    expected = merged.select("order_id", "latest.status", "latest.changed_at", "latest.change_id",
+                             F.size("change_ids").cast("bigint").alias("changes"))
+    ok, msg = rows_equal(spark_rows(got), spark_rows(expected))
     assert ok, msg
 
 
