@@ -12,7 +12,6 @@ score alike; without labels of both kinds every score is 0; an empty table gives
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -23,10 +22,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import checkpointed
 from .quality_rules import count_characters
-from .text import count_words
+from .text import count_words, let
 
 #: Pronouns that address the reader, in the corpus languages.
-SECOND_PERSON = "you|your|you're|u|ur|du|dich|dein|deine|ihr|sie|tu|toi|ton|vous|votre|usted|eres|tus"
+SECOND_PERSON = "you your u ur du dich dein deine ihr sie tu toi ton vous votre usted eres tus".split()
+#: What separates the words that are looked up in the lexicon.
+NO_LETTERS = r"[^\p{L}]+"
 FEATURES = ("hits", "hit_rate", "near_person", "capitals", "exclamations", "symbols", "hidden_letters")
 
 
@@ -39,7 +40,7 @@ class ToxicityModel:
 
 def labelled_lexicon(labelled: DataFrame, max_words: int = 300) -> list[str]:
     """Words that toxic texts hold at least eight times as often as others (columns ``text, label``)."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    words = F.array_distinct(F.split(F.lower("text"), NO_LETTERS))
     sizes = dict(labelled.groupBy("label").count().collect())
     counts = labelled.select("label", F.explode(words).alias("word")).filter(F.length("word") > 2).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("all"))
@@ -49,22 +50,37 @@ def labelled_lexicon(labelled: DataFrame, max_words: int = 300) -> list[str]:
     return [r["word"] for r in found.collect()]
 
 
-def dense_features(text: Column, lexicon: list[str]) -> list[Column]:
-    """The columns :data:`FEATURES` of ``text``, which is never NULL."""
-    word = f"(?:{'|'.join(map(re.escape, lexicon)) or '(?!)'})(?![\\p{{L}}])"
-    hits = F.regexp_count(text, F.lit(rf"(?i)(?<![\p{{L}}]){word}"))
-    near = F.when(hits > 0, F.regexp_count(text, F.lit(
-        rf"(?i)(?<![\p{{L}}])(?:{SECOND_PERSON})(?![\p{{L}}])(?:[^\p{{L}}]+\p{{L}}+){{0,4}}?[^\p{{L}}]+{word}"))).otherwise(0)
-    hidden = F.regexp_count(text, F.lit(r"[A-Za-z][0-9@$*][A-Za-z]"))
-    capitals = F.char_length(text) - F.char_length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+def dense_features(text: Column, lexicon: list[str]) -> Column:
+    """A struct with the fields :data:`FEATURES` of ``text``, which is never NULL."""
+    in_lexicon = lambda word: word.isin(lexicon) if lexicon else F.lit(False)
+    per_character = F.greatest(F.octet_length(text), F.lit(1))
     per_word = F.greatest(count_words(text), F.lit(1))
-    rates = [hits / per_word, near / per_word, capitals / F.greatest(F.char_length(text), F.lit(1)),
-             count_characters(text, "!") / per_word, count_characters(text, "#*$%&|<>") / per_word, hidden / per_word]
-    return [F.least(hits, F.lit(20)).cast("double").alias("hits"), *(r.cast("double").alias(n) for n, r in zip(FEATURES[1:], rates))]
+    capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
+    hidden = F.regexp_count(text, F.lit(r"[A-Za-z][0-9@$*][A-Za-z]"))
+
+    def rates(words: Column) -> Column:
+        hits = F.filter(F.transform(words, lambda word, i: F.when(in_lexicon(word), i)), lambda i: i.isNotNull())
+        return let(hits, lambda places: let(per_word, lambda n: F.struct(*(value.cast("double").alias(name) for name, value in zip(FEATURES, [
+            F.least(F.size(places), F.lit(20)),
+            F.size(places) / n,
+            F.size(F.filter(places, lambda i: F.arrays_overlap(before(words, i), F.array(*map(F.lit, SECOND_PERSON))))) / n,
+            capitals / per_character,
+            count_characters(text, "!") / n,
+            count_characters(text, "#*$%&|<>") / n,
+            hidden / n])))))
+
+    return let(F.split(F.lower(text), NO_LETTERS), rates)
+
+
+def before(words: Column, i: Column, reach: int = 5) -> Column:
+    """Up to ``reach`` of ``words`` before position ``i``, which counts from 0."""
+    return F.slice(words, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)))
 
 
-def _with_vector(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
+def _with_vector(df: DataFrame, text: Column, lexicon: list[str]) -> DataFrame:
+    """``df`` with the vector ``features`` of its column ``text``."""
+    rates = df.withColumn("rates", dense_features(text, lexicon)).select(*df.columns, "rates.*")
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rates)
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel | None:
@@ -79,7 +95,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel | None:
     if sample.filter("part > 0").select("label").distinct().count() < 2:
         return None
     lexicon = labelled_lexicon(sample.filter("part > 0"))
-    rows = checkpointed(_with_vector(sample.select("part", F.col("label").cast("double"), *dense_features(F.col("text"), lexicon)))
+    rows = checkpointed(_with_vector(sample.withColumn("label", F.col("label").cast("double")), F.col("text"), lexicon)
                         .select("part", "label", "features"))
     trees = GBTClassifier(maxIter=20, maxDepth=4, seed=5).fit(rows.filter("part > 0"))
     held = rows.filter("part = 0") if rows.filter("part = 0").head(1) else rows
@@ -91,7 +107,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id",
     """``id_col, score`` for every document, from 0 to 1."""
     if model is None:
         return docs.select(F.col(id_col), F.lit(0.0).alias("score"))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = model.trees.transform(_with_vector(docs.select(F.col(id_col).alias("id"), *dense_features(text, model.lexicon))))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = model.trees.transform(_with_vector(texts, F.col("text"), model.lexicon))
     found = model.calibration.transform(rows.select("id", vector_to_array("probability")[1].alias("raw")))
     return found.select(F.col("id").alias(id_col), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
