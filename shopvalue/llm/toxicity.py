@@ -83,6 +83,17 @@ def _with_vector(df: DataFrame, text: Column, lexicon: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rates)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_rows: int = 20_000) -> DataFrame:
+    """``text, label`` of the documents that ``labels`` (one row ``id_col, label`` per id) names.
+
+    Beyond ``max_rows`` labels about so many are taken, by the hash of their id.  They are few
+    enough to broadcast, so the documents stay where they are.
+    """
+    total = max(labels.count(), 1)
+    taken = labels.filter(F.pmod(F.xxhash64(id_col), F.lit(total)) < max_rows).select(id_col, "label")
+    return docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(taken), id_col).select("text", "label")
+
+
 def fit(labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel | None:
     """Fits on ``text, label`` (0 or 1); None if one of the two labels is missing.
 
