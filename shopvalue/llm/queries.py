@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash, token_counts, toxicity, url_filter
+from ..session import checkpointed
+from .text import broadcast_if_small
 
 #: What is decided about whole sites and sections of the crawl.
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -63,7 +65,8 @@ def select_like_good_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Draws as large a share of all documents as is labelled good, preferring those like the good ones."""
     labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    docs = table(spark, tables_dir, "documents").join(labels, "doc_id", "left")
+    good = checkpointed(labels.filter("quality = 1"))
+    docs = table(spark, tables_dir, "documents").join(broadcast_if_small(good), "doc_id", "left")
     return resampling.resample(docs, F.col("quality") == 1, share)
 
 
@@ -72,7 +75,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
     docs = table(spark, tables_dir, "documents")
     labels = table(spark, tables_dir, "labels").filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    model = toxicity.fit(docs.join(labels, "doc_id").select("text", "label"))
+    model = toxicity.fit(toxicity.labelled_texts(docs, labels))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
