@@ -115,15 +115,13 @@ def latest_lines(lines: DataFrame, columns=None) -> DataFrame:
     """One row per ``line_id``: the copy with the latest ``loaded_at``.
 
     Copies that share ``line_id`` and ``loaded_at`` are identical, so ties do not
-    matter.  Only the requested ``columns`` travel through the shuffle on
-    ``line_id``; the partial aggregate before the exchange already collapses
-    repeated loads that sit in the same input split.
+    matter.  Few lines are loaded twice, so the rows are dealt by ``line_id`` first and
+    aggregated once.  Each column has an aggregate of its own: the optimizer drops those
+    that a job does not use, and their columns never reach the shuffle.
     """
     wanted = [c for c in (columns or LINE_COLUMNS) if c != "line_id"]
-    payload = [c for c in wanted if c != "loaded_at"] + ["loaded_at"]
-    return (lines.groupBy("line_id")
-            .agg(F.max_by(F.struct(*payload), "loaded_at").alias("_latest"))
-            .select("line_id", *[F.col("_latest")[c].alias(c) for c in wanted]))
+    return (lines.repartition("line_id").groupBy("line_id")
+            .agg(*[F.max_by(c, "loaded_at").alias(c) for c in wanted]))
 
 
 def read_order_headers(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
