@@ -20,6 +20,7 @@ aggregate gives the norms of their positive and negative parts.
 from __future__ import annotations
 
 import itertools
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -165,8 +166,9 @@ def fit_nmf(df: DataFrame, cols: list[str], k: int = 4, max_iter: int = 200,
             tol: float = 1e-4) -> tuple[np.ndarray, float, int]:
     """Components H (k x d), final squared error and passes used.
 
-    Raises ``ValueError`` when a value is NULL, NaN or negative.  The pass stops
-    when the error falls by less than ``tol`` x the starting error.
+    Raises ``ValueError`` when a value is NULL, NaN or negative.  The fit ends
+    when the error falls by less than ``tol`` x the starting error, and warns
+    if ``max_iter`` passes do not get there.
     """
     _check_input(df, cols)
     ship_package(df.sparkSession)
@@ -190,6 +192,8 @@ def fit_nmf(df: DataFrame, cols: list[str], k: int = 4, max_iter: int = 200,
             elif abs(prev_err - err) <= tol * max(first_err, 1e-300):
                 break
             prev_err = err
+        else:
+            warnings.warn(f"the factorisation still improves after {max_iter} passes", RuntimeWarning, stacklevel=2)
     finally:
         x.unpersist()
     return h, max(err, 0.0), it
