@@ -1,8 +1,10 @@
 """Finds licence notices in texts.
 
-Lines and paragraphs are normalised to lower-case words and compared with licence templates
-by the Dice coefficient of their word pairs.  Two sets whose sizes differ too much can't be
-similar enough, so most templates are ruled out by size alone.
+A text is read as one row of lower-case words, so line breaks, punctuation and comment marks
+don't matter.  Its passages are compared with licence templates by the Dice coefficient of their
+word pairs.  A passage that is similar enough holds most pairs of the template, so it holds one
+of any third of them: only texts with such an anchor are compared.  Compared are their lines and
+paragraphs, and all places where the anchors say that the template would begin and end.
 
 Defined results: NULL and empty texts hold no licence; repeated rows are judged alike; an
 empty table gives an empty result.
@@ -10,9 +12,13 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections import Counter
+from math import ceil
 
-from .text import ASCII_SEPARATORS, ascii_lower, let, split_words
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from .personal_data import running_totals
+from .text import ASCII_SEPARATORS, ascii_lower, count_words, let, split_words, window_hashes
 
 #: Notices that authors put under or above their work.
 TEMPLATES = [
@@ -38,34 +44,77 @@ TEMPLATES = [
 
 
 def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of the normalised text."""
+    """A hash of each pair of neighbouring words of the normalised text, in order."""
     words = split_words(ascii_lower(text), ASCII_SEPARATORS)
-    return let(words, lambda w: F.array_distinct(F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda word, i: F.concat(word, F.lit(" "), F.get(w, i + 1)))))
+    return let(words, lambda w: F.slice(window_hashes(w, 2), F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))))
+
+
+def template_table(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> tuple[Column, Column]:
+    """The templates as a constant array of ``licence, length, pairs, anchors, offsets``, and all their anchors.
+
+    ``anchors`` are so many of the distinct pairs that a passage at least ``least`` similar
+    holds one; long words come first, as they are rare in other texts.
+    """
+    numbers = lambda values: F.split(F.lit(",".join(map(str, values))), ",")
+    texts = spark.createDataFrame(templates, "licence string, text string")
+    words = split_words(ascii_lower(F.col("text")), ASCII_SEPARATORS)
+    rows, every = [], set()
+    for licence, words, pairs in texts.select("licence", words, word_pairs(F.col("text"))).collect():
+        distinct = list(dict.fromkeys(pairs))
+        seen = Counter(pairs)
+        place = {pair: i for i, pair in reversed([*enumerate(pairs)])}
+        distinct.sort(key=lambda p: (seen[p] > 1, -len(words[place[p]]) - len(words[place[p] + 1])))
+        anchors = distinct[:len(distinct) - ceil(len(distinct) * least / (2 - least) - 1e-9) + 1]
+        every.update(anchors)
+        rows.append(F.struct(
+            F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("length"), numbers(distinct).cast("array<bigint>").alias("pairs"),
+            numbers(anchors).cast("array<bigint>").alias("anchors"), numbers(place[p] for p in anchors).cast("array<int>").alias("offsets")))
+    return F.array(*rows), numbers(sorted(every)).cast("array<bigint>")
+
+
+def _words_of(text: Column, separator: str) -> Column:
+    """``start, end`` in the word pairs of ``text`` for each part between separators."""
+    counts = F.transform(F.split(text, separator), lambda part: count_words(part, ASCII_SEPARATORS))
+    return let(counts, lambda n: let(running_totals(n), lambda before: F.transform(n, lambda size, i: F.struct(
+        before[i].cast("int").alias("start"), (before[i] + size - 1).cast("int").alias("end")))))
+
+
+def matching_passages(pairs: Column, parts: Column, templates: Column, least: float) -> Column:
+    """``licence, start, end, dice`` of each passage at least ``least`` similar to a template.
+
+    Passages are the given ``parts`` of the text, and all places where anchors say that the template lies.
+    """
+    share = least / (2 - least)  # of a template's pairs that a similar passage holds
 
+    def compare(template: Column) -> Column:
+        size = F.size(template["pairs"])
+        anchored = F.filter(F.transform(pairs, lambda p, i: F.struct(
+            i.alias("at"), F.array_position(template["anchors"], p).cast("int").alias("anchor"))), lambda a: a["anchor"] > 0)
+        begins = F.array_distinct(F.transform(anchored, lambda a: a["at"] - F.get(template["offsets"], a["anchor"] - 1)))
+        # Words put in or left out move the later anchors, so a passage may end where another anchor says.
+        places = let(begins, lambda all_begins: F.flatten(F.transform(all_begins, lambda b: F.transform(
+            F.filter(all_begins, lambda e: F.abs(e - b) <= template["length"] / 2), lambda e: F.struct(
+                F.greatest(b, F.lit(0)).alias("start"), F.least(e + template["length"], F.size(pairs)).alias("end"))))))
+        fitting = F.filter(F.array_distinct(F.concat(places, parts)), lambda s: s["end"] - s["start"] >= share * size)
 
-def matching_templates(passage: Column, templates: Column, least: float) -> Column:
-    """``licence, dice`` of each template (``licence, pairs``) at least ``least`` similar to ``passage``."""
-    def compare(pairs: Column) -> Column:
-        bound = least / (2 - least)  # of the smaller to the larger size
-        near = F.filter(templates, lambda t: (F.size(t["pairs"]) >= bound * F.size(pairs))
-                        & (F.size(pairs) >= bound * F.size(t["pairs"])) & F.arrays_overlap(pairs, t["pairs"]))
-        scored = F.transform(near, lambda t: F.struct(t["licence"].alias("licence"), (
-            2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("dice")))
-        return F.filter(scored, lambda s: s["dice"] >= least)
-    return let(word_pairs(passage), compare)
+        def scored(span: Column) -> Column:
+            window = F.slice(pairs, span["start"] + 1, span["end"] - span["start"])
+            return let(window, lambda w: F.struct(
+                template["licence"].alias("licence"), span["start"].alias("start"), span["end"].alias("end"),
+                (2.0 * F.size(F.array_intersect(w, template["pairs"])) / (F.size(F.array_distinct(w)) + size)).alias("dice")))
+        return F.filter(F.transform(fitting, scored), lambda s: s["dice"] >= least)
+    near = F.filter(templates, lambda t: (F.size(pairs) >= share * F.size(t["pairs"])) & F.arrays_overlap(t["anchors"], pairs)
+                    & (F.size(F.array_intersect(t["pairs"], pairs)) >= share * F.size(t["pairs"])))
+    return F.flatten(F.transform(near, compare))
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, licences, dice`` for every document: the names found, sorted, and the best similarity (0 if none)."""
-    spark = docs.sparkSession
-    known = spark.createDataFrame(templates, "licence string, text string").select("licence", word_pairs(F.col("text")).alias("pairs"))
-    table = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs")) for name, pairs in known.collect()))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    blocks = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda b: F.contains(b, F.lit("\n")))
-    passages = F.concat(F.split(text, "\n"), blocks)
-    found = F.flatten(F.transform(passages, lambda p: matching_templates(p, table, least)))
+    table, anchors = template_table(docs.sparkSession, templates, least)
+    parts = F.concat(_words_of(F.col(text_col), "\n"), _words_of(F.col(text_col), r"\n[ \t\r]*\n"))
+    found = let(word_pairs(F.col(text_col)), lambda pairs: F.when(
+        F.arrays_overlap(pairs, anchors), let(parts, lambda p: matching_passages(pairs, p, table, least))))
     return docs.select(F.col(id_col), found.alias("found")).select(
-        id_col, F.array_sort(F.array_distinct("found.licence")).alias("licences"),
+        id_col, F.coalesce(F.array_sort(F.array_distinct("found.licence")), F.array().cast("array<string>")).alias("licences"),
         F.coalesce(F.array_max("found.dice"), F.lit(0.0)).alias("dice"))

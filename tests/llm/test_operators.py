@@ -138,6 +138,16 @@ def test_licence_notices(spark):
     assert {r.doc_id: r.licences for r in got.collect()} == {1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: ["MIT"]}
 
 
+def test_licence_notices_among_other_words(spark):
+    gpl = licences.TEMPLATES[5][1].split()
+    commented = "\n".join("# " + " ".join(gpl[i:i + 11]) if i != 22 else "#\n# " + " ".join(gpl[i:i + 11]) for i in range(0, len(gpl), 11))
+    rows = [(1, "This project is released under the MIT License."), (2, f"import os\n{commented}\nprint(os.name)"),
+            (3, "MIT License or not. " + "river stone " * 300 + "it is released under the MIT License and " + "cloud " * 50),
+            (4, "walk " * 30 + "This work is licensed, since May 2020, under the GNU General Public License, version 3. " + "talk " * 30)]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.licences for r in got.collect()} == {1: ["MIT"], 2: ["GPL-3.0"], 3: ["MIT"], 4: []}
+
+
 def test_urls_are_judged_by_rules_then_by_templates(spark):
     rules = [("allow", "org/"), ("block", "a.org/bad/"), ("block", "com/")]
     urls = ["http://x.A.org/bad/1?q", "http://a.org/good", "http://a.org", "none", None, "http://b.com/1", "http://c.net/1"]
