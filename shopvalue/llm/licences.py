@@ -4,7 +4,8 @@ A text is read as one row of lower-case words, so line breaks, punctuation and c
 don't matter.  Its passages are compared with licence templates by the Dice coefficient of their
 word pairs.  A passage that is similar enough holds most pairs of the template, so it holds one
 of any third of them: only texts with such an anchor are compared.  Compared are their lines and
-paragraphs, and all places where the anchors say that the template would begin and end.
+paragraphs, and all places where the anchors say that the template would begin and end.  Licences resemble each other, so of the templates
+that fit a passage only the one that agrees in most word pairs counts.
 
 Defined results: NULL and empty texts hold no licence; repeated rows are judged alike; an
 empty table gives an empty result.
@@ -17,31 +18,10 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .licence_templates import TEMPLATES
 from .personal_data import running_totals
 from .text import ASCII_SEPARATORS, ascii_lower, count_words, let, split_words, window_hashes
 
-#: Notices that authors put under or above their work.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-                   "compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            'documentation files (the "Software"), to deal in the Software without restriction, including without '
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
-
 
 def word_pairs(text: Column) -> Column:
     """A hash of each pair of neighbouring words of the normalised text, in order."""
@@ -79,10 +59,12 @@ def _words_of(text: Column, separator: str) -> Column:
         before[i].cast("int").alias("start"), (before[i] + size - 1).cast("int").alias("end")))))
 
 
-def matching_passages(pairs: Column, parts: Column, templates: Column, least: float) -> Column:
-    """``licence, start, end, dice`` of each passage at least ``least`` similar to a template.
+def matching_passages(pairs: Column, held: Column, parts: Column, templates: Column, least: float) -> Column:
+    """``agree, licence, start, end, dice`` of each passage at least ``least`` similar to a template.
+
+    ``agree`` is by how many more word pairs passage and template agree than differ.
 
-    Passages are the given ``parts`` of the text, and all places where anchors say that the template lies.
+    ``held`` are the anchors among ``pairs``.  Passages are the given ``parts`` of the text, and all places where anchors say that the template lies.
     """
     share = least / (2 - least)  # of a template's pairs that a similar passage holds
 
@@ -99,22 +81,38 @@ def matching_passages(pairs: Column, parts: Column, templates: Column, least: fl
 
         def scored(span: Column) -> Column:
             window = F.slice(pairs, span["start"] + 1, span["end"] - span["start"])
-            return let(window, lambda w: F.struct(
-                template["licence"].alias("licence"), span["start"].alias("start"), span["end"].alias("end"),
-                (2.0 * F.size(F.array_intersect(w, template["pairs"])) / (F.size(F.array_distinct(w)) + size)).alias("dice")))
+            counts = let(window, lambda w: F.struct(F.size(F.array_intersect(w, template["pairs"])).alias("common"),
+                                                    (F.size(F.array_distinct(w)) + size).alias("both")))
+            return let(counts, lambda n: F.struct(
+                (3 * n["common"] - n["both"]).alias("agree"), template["licence"].alias("licence"), span["start"].alias("start"),
+                span["end"].alias("end"), (2.0 * n["common"] / n["both"]).alias("dice")))
         return F.filter(F.transform(fitting, scored), lambda s: s["dice"] >= least)
-    near = F.filter(templates, lambda t: (F.size(pairs) >= share * F.size(t["pairs"])) & F.arrays_overlap(t["anchors"], pairs)
+    near = F.filter(templates, lambda t: (F.size(pairs) >= share * F.size(t["pairs"])) & F.arrays_overlap(t["anchors"], held)
                     & (F.size(F.array_intersect(t["pairs"], pairs)) >= share * F.size(t["pairs"])))
     return F.flatten(F.transform(near, compare))
 
 
+def best_of_each_passage(found: Column) -> Column:
+    """``found`` without what shares over half of the shorter passage with one that agrees better."""
+    none = F.filter(found, lambda _: F.lit(False))
+
+    def add(kept: Column, s: Column) -> Column:
+        shared = lambda k: F.least(k["end"], s["end"]) - F.greatest(k["start"], s["start"])
+        known = F.exists(kept, lambda k: 2 * shared(k) > F.least(k["end"] - k["start"], s["end"] - s["start"]))
+        return F.when(known, kept).otherwise(F.concat(kept, F.array(s)))
+    return F.aggregate(F.sort_array(found, asc=False), none, add)
+
+
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, licences, dice`` for every document: the names found, sorted, and the best similarity (0 if none)."""
     table, anchors = template_table(docs.sparkSession, templates, least)
     parts = F.concat(_words_of(F.col(text_col), "\n"), _words_of(F.col(text_col), r"\n[ \t\r]*\n"))
-    found = let(word_pairs(F.col(text_col)), lambda pairs: F.when(
-        F.arrays_overlap(pairs, anchors), let(parts, lambda p: matching_passages(pairs, p, table, least))))
+
+    def search(pairs: Column) -> Column:
+        passages = let(F.array_intersect(pairs, anchors), lambda held: let(parts, lambda p: matching_passages(pairs, held, p, table, least)))
+        return F.when(F.arrays_overlap(pairs, anchors), F.filter(let(passages, best_of_each_passage), lambda s: s["licence"] != ""))
+    found = let(word_pairs(F.col(text_col)), search)
     return docs.select(F.col(id_col), found.alias("found")).select(
         id_col, F.coalesce(F.array_sort(F.array_distinct("found.licence")), F.array().cast("array<string>")).alias("licences"),
         F.coalesce(F.array_max("found.dice"), F.lit(0.0)).alias("dice"))

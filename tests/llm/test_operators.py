@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from shopvalue.llm import (decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash,
                            token_counts, toxicity, url_filter)
+from shopvalue.llm.licence_templates import MIT_GRANT, TEMPLATES
 
 SCHEMA = "doc_id bigint, text string, id string, words string, hash bigint"
 VOCABULARY = "red green blue stone river cloud Éclair naïve 中文 walk talk tree house light under over again never".split()
@@ -133,19 +134,33 @@ def test_trees_as_expressions_score_like_the_model(spark):
 
 def test_licence_notices(spark):
     rows = [(1, "Text.\nlicensed under the APACHE license, version 2.0"), (2, "the river is licensed"), (3, None), (4, ""),
-            (5, "\n".join([licences.TEMPLATES[3][1].replace("software", "program", 1), "Released under the MIT License."]))]
+            (5, "\n".join([MIT_GRANT.replace("software", "program", 1), "Released under the MIT License."]))]
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert {r.doc_id: r.licences for r in got.collect()} == {1: ["Apache-2.0"], 2: [], 3: [], 4: [], 5: ["MIT"]}
 
 
 def test_licence_notices_among_other_words(spark):
-    gpl = licences.TEMPLATES[5][1].split()
+    gpl = next(t for n, t in TEMPLATES if n == "GPL-3.0" and t.startswith("This program")).split()
     commented = "\n".join("# " + " ".join(gpl[i:i + 11]) if i != 22 else "#\n# " + " ".join(gpl[i:i + 11]) for i in range(0, len(gpl), 11))
     rows = [(1, "This project is released under the MIT License."), (2, f"import os\n{commented}\nprint(os.name)"),
             (3, "MIT License or not. " + "river stone " * 300 + "it is released under the MIT License and " + "cloud " * 50),
-            (4, "walk " * 30 + "This work is licensed, since May 2020, under the GNU General Public License, version 3. " + "talk " * 30)]
+            (4, "walk " * 30 + "This work is licensed, since May 2020, under the GNU General Public License, version 3. " + "talk " * 30),
+            (5, "# distributed under the terms of the\n# River License")]
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    assert {r.doc_id: r.licences for r in got.collect()} == {1: ["MIT"], 2: ["GPL-3.0"], 3: ["MIT"], 4: []}
+    assert {r.doc_id: r.licences for r in got.collect()} == {1: ["MIT"], 2: ["GPL-3.0"], 3: ["MIT"], 4: ["GPL-3.0"], 5: []}
+
+
+def test_only_the_best_fitting_licence_of_a_passage_is_named(spark):
+    notice = ("{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License as published by "
+              "the Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+    texts = {notice.format("This program", "General", 2): ["GPL-2.0"], notice.format("This program", "Affero General", 3): ["AGPL-3.0"],
+             notice.format("This library", "Lesser General", 2.1): ["LGPL-2.1"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+             "Text: CC BY-SA. Licensed under CC BY-SA 3.0. Code: released under the MIT License.": ["CC-BY-SA-3.0", "MIT"],
+             "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"], "// SPDX-License-Identifier: ISC": ["ISC"],
+             "\n".join(t for n, t in TEMPLATES if n == "BSD-3-Clause" and len(t) > 500): ["BSD-3-Clause"]}
+    got = licences.find_licences(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string"))
+    assert {r.doc_id: r.licences for r in got.collect()} == texts
 
 
 def test_urls_are_judged_by_rules_then_by_templates(spark):
@@ -157,7 +172,6 @@ def test_urls_are_judged_by_rules_then_by_templates(spark):
         ("b.com", "/1", "com/"), ("c.net", "/1", None)]
     assert [r.verdict for r in got[:2]] == ["block", "allow"] and all(r.verdict in ("allow", "block") for r in got)
 
-
 def test_resampling_prefers_texts_like_the_target(spark):
     pick = random.Random(6)
     say = lambda words: " ".join(pick.choice(words) for _ in range(40))
