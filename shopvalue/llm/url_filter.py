@@ -1,10 +1,11 @@
 """Allows or blocks URLs by rules, and by what the rules say about similar URLs.
 
 URLs that a rule fits are labelled by it.  For the others, each host's paths form a tree of
-templates: a segment with a digit, or one that few URLs share, becomes a wildcard.  A template
-is judged by its purity, the share of allowed URLs among the labelled ones, smoothed by the
-purity of the same template on all hosts and by that of all URLs.  Templates whose purity
-doesn't differ from that on all hosts by more than chance are merged with it.
+templates: a segment with a digit, or one that few URLs share, becomes a wildcard.  The tree is
+as deep as the paths.  A template is judged by its purity, the share of allowed URLs among the
+labelled ones, smoothed by the purity of the same template on all hosts and by that of its
+parent in the tree, so that one with few labels is judged like its parent.  Templates whose
+purity doesn't differ from that on all hosts by more than chance are merged with it.
 
 Defined results: a NULL URL and one without ``://`` have an empty host and path and are judged
 like the URLs of one host; repeated rows are judged alike; without labels all is allowed; an
@@ -13,13 +14,12 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import checkpointed
-from .text import ascii_lower
-
-#: Path segments that tell templates apart; deeper ones are ignored.
-DEPTH = 3
+from .text import ascii_lower, broadcast_if_small
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -40,17 +40,49 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
 
 
 def path_templates(urls: DataFrame, support: int) -> DataFrame:
-    """``host, shape, template``: the template of each shape of path (``shape``: segments, digits made wildcards)."""
+    """``host, shape, template``: the template of each shape of path (``shape``: segments, digits made wildcards).
+
+    A branch is split by its next segment while it holds ``support`` URLs; with fewer, no further
+    segment can be common and all are wildcards.
+    """
     rows = urls.groupBy("host", "shape").agg(F.count("*").alias("n")).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        segment = F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
-        rows = rows.withColumn("segment", segment)
-        common = (rows.groupBy("host", "template", "segment").agg(F.sum("n").alias("total"))
+    done, level = [], 0
+    while not done or not rows.isEmpty():
+        large = rows.groupBy("host", "template").agg(F.sum("n").alias("total")).filter(F.col("total") >= support)
+        rows = rows.join(large, ["host", "template"], "left").withColumn("split", F.col("total").isNotNull() & (F.size("shape") > level))
+        rows = rows.drop("total").withColumn("segment", F.when(F.col("split"), F.get("shape", F.lit(level))))
+        common = (rows.filter("split").groupBy("host", "template", "segment").agg(F.sum("n").alias("total"))
                   .filter(F.col("total") >= support).drop("total").withColumn("common", F.lit(True)))
-        kept = F.when(F.col("common") | F.col("segment").isin("", "*"), F.col("segment")).otherwise("*")
+        step = F.when(~F.col("split"), F.repeat(F.lit("/*"), F.size("shape") - level)).when(
+            F.col("common"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         rows = checkpointed(rows.join(common, ["host", "template", "segment"], "left").select(
-            "host", "shape", "n", F.concat("template", F.lit("/"), kept).alias("template")))
-    return rows.select("host", "shape", "template")
+            "host", "shape", "n", "split", F.concat("template", step).alias("template")))
+        done.append(rows.filter("not split").select("host", "shape", "template"))
+        rows, level = rows.filter("split").drop("split"), level + 1
+    return reduce(DataFrame.unionAll, done)
+
+
+def template_purity(own: DataFrame, weight: float) -> DataFrame:
+    """``host, template, purity`` from the ``allowed`` and ``labelled`` URLs of each host's templates."""
+    parts = F.split("template", "/")
+    branch = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(
+        n.alias("level"), F.array_join(F.slice(parts, 1, n), "/").alias("node")))
+    branches = own.select("*", F.explode(branch).alias("b")).select("host", "template", "allowed", "labelled", "b.*")
+    sums = [F.sum(c).alias(c) for c in ("allowed", "labelled")]
+    nodes = checkpointed(branches.groupBy("host", "node").agg(*sums))
+    wide = checkpointed(nodes.groupBy("node").agg(*(F.sum(c).alias(f"all_{c}") for c in ("allowed", "labelled"))))
+    counts = ["level", "allowed", "labelled", "all_allowed", "all_labelled"]
+    known = branches.drop("allowed", "labelled").join(nodes, ["host", "node"]).join(broadcast_if_small(wide), "node")
+    lines = known.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct(*counts))).alias("line"))
+
+    def below(parent: Column, n: Column) -> Column:
+        everywhere = (n["all_allowed"] + weight * parent) / (n["all_labelled"] + weight)
+        labelled = F.greatest(n["labelled"], F.lit(1))
+        alike = (n["labelled"] == 0) | (F.abs(n["allowed"] / labelled - everywhere) <= 2 * F.sqrt(everywhere * (1 - everywhere) / labelled))
+        return F.when(alike, everywhere).otherwise((n["allowed"] + weight * everywhere) / (n["labelled"] + weight))
+    root = F.col("line")[0]
+    overall = F.when(root["all_labelled"] > 0, root["all_allowed"] / root["all_labelled"]).otherwise(1.0)
+    return lines.select("host", "template", F.aggregate("line", overall, below).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -58,10 +90,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     """``id_col, host, path, rule, verdict, template, purity`` for every page.
 
     ``support`` is the number of URLs from which a path segment keeps its name, ``weight`` the
-    number of labelled URLs that count as much as the wider template.
+    number of labelled URLs that count as much as the wider template or the parent.
     """
     host, path = host_and_path(F.col(url_col))
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH)
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     urls = checkpointed(urls.select("*", rule.alias("rule"), verdict.alias("decided"), F.transform(
@@ -70,14 +102,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     labelled = F.count("decided").alias("labelled")
     shapes = urls.groupBy("host", "shape").agg(allowed, labelled).join(path_templates(urls, support), ["host", "shape"])
     own = checkpointed(shapes.groupBy("host", "template").agg(F.sum("allowed").alias("allowed"), F.sum("labelled").alias("labelled")))
-    total = own.agg(F.sum("allowed"), F.sum("labelled")).first()
-    overall = (total[0] / total[1]) if total[1] else 1.0
-    smoothed = lambda wider: (F.col("allowed") + weight * wider) / (F.col("labelled") + weight)
-    wide = own.groupBy("template").agg(F.sum("allowed").alias("allowed"), F.sum("labelled").alias("labelled")).select(
-        "template", smoothed(F.lit(overall)).alias("wide"))
-    error = F.sqrt(F.col("wide") * (1 - F.col("wide")) / F.greatest("labelled", F.lit(1)))
-    alike = (F.col("labelled") == 0) | (F.abs(F.col("allowed") / F.greatest("labelled", F.lit(1)) - F.col("wide")) <= 2 * error)
-    purity = own.join(wide, "template").select("host", "template", F.when(alike, F.col("wide")).otherwise(smoothed(F.col("wide"))).alias("purity"))
+    purity = template_purity(own, weight)
     judged = shapes.select("host", "shape", "template").join(purity, ["host", "template"])
     method = F.when(F.col("purity") >= least_purity, "allow").otherwise("block")
     return urls.join(judged, ["host", "shape"]).select(

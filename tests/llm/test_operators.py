@@ -172,6 +172,15 @@ def test_urls_are_judged_by_rules_then_by_templates(spark):
         ("b.com", "/1", "com/"), ("c.net", "/1", None)]
     assert [r.verdict for r in got[:2]] == ["block", "allow"] and all(r.verdict in ("allow", "block") for r in got)
 
+def test_urls_are_judged_by_deep_segments(spark):
+    """Pages under the same dated folders differ only in their fourth segment."""
+    rules = [("allow", "a.org/2024/01/15/news/"), ("block", "a.org/2024/01/15/casino/")]
+    urls = [f"http://a.org/2024/{month}/15/{part}/{i}" for month in ("01", "02") for part in ("news", "casino") for i in range(30)]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()
+    assert len(got) == len(urls) and all((r.verdict == "allow") == ("news" in r.path) for r in got)
+    assert {r.template for r in got} == {"/*/*/*/news/*", "/*/*/*/casino/*"}
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     pick = random.Random(6)
     say = lambda words: " ".join(pick.choice(words) for _ in range(40))
