@@ -3,7 +3,8 @@
 Generous patterns propose spans, which may overlap.  Spans of a plain kind (:data:`KINDS`)
 that pass its check are always taken.  Of the others, boosted trees over the format and the
 surroundings select those that look like personal data or a secret; the least score that
-counts is the one from which held-out spans reach the wanted precision.
+counts is the one from which held-out spans reach the wanted precision.  Spans that overlap a
+plain one have no part in that, as the score doesn't decide about them.
 
 The trees learn from spans whose nature is known: those of a plain kind, and long codes that
 are assigned to a key, token, secret or password.  They are fitted on at most ``max_rows``
@@ -40,7 +41,7 @@ CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+",
 }
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-FEATURES = ("length", "digits", "letters", "separators", "grouped", "assigned", "named_secret", "named_contact")
+FEATURES = ("length", "digits", "letters", "separators", "grouped", "assigned", "named_secret", "named_contact", "luhn")
 
 
 def running_totals(lengths: Column, block: int = 256) -> Column:
@@ -91,9 +92,11 @@ def _overlaps(span: Column, others: Column) -> Column:
 
 def _features(span: Column) -> list[Column]:
     value, before = span["value"], span["before"]
-    digits, letters = (F.length(F.regexp_replace(value, p, "")) for p in ("[^0-9]", "[^A-Za-z]"))
+    number = F.regexp_replace(value, "[^0-9]", "")
+    digits, letters = F.length(number), F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
     flags = (~value.rlike(r"^[0-9]+$"), before.rlike(r"[=:]\s*[\"']?$"),
-             before.rlike(r"(?i)key|token|secret|passw|auth"), before.rlike(r"(?i)tel|phone|call|fax|mobil|card|account"))
+             before.rlike(r"(?i)key|token|secret|passw|auth"), before.rlike(r"(?i)tel|phone|call|fax|mobil|card|account"),
+             F.when(digits.between(12, 19), passes_luhn(number)).otherwise(False))
     return [c.cast("double") for c in (F.length(value), digits, letters, F.length(value) - digits - letters, *flags)]
 
 
@@ -136,14 +139,14 @@ def fit_selector(docs: DataFrame, text_col: str = "text", max_rows: int = 20_000
     secret = ((span["kind"] == "secret") & span["before"].rlike(r"(?i)(key|token|secret|passw\w*)\s*[=:]\s*[\"']?$")
               & span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]"))
     rows = found.select(F.explode("all").alias("s")).select(
-        (F.col("s.plain") | secret).cast("double").alias("label"), F.pmod(F.xxhash64("s"), F.lit(4)).alias("part"),
+        (F.col("s.plain") | secret).cast("double").alias("label"), F.col("s.plain").alias("plain"), F.pmod(F.xxhash64("s"), F.lit(4)).alias("part"),
         *(c.alias(n) for n, c in zip(FEATURES, _features(span))))
     rows = checkpointed(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
     if rows.filter("part > 0").select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=3).fit(rows.filter("part > 0"))
     selector = Selector(model.toDebugString, float("inf"))
-    held = rows.filter("part = 0").select("label", F.round(selector.score(F.array(*FEATURES)), 6).alias("score"))
+    held = rows.filter("part = 0 and not plain").select("label", F.round(selector.score(F.array(*FEATURES)), 6).alias("score"))
     right = total = 0
     for score, good, n in held.groupBy("score").agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect():  # one row per set of leaves
         right, total = right + good, total + n

@@ -120,6 +120,25 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1].startswith("é [email], [ip], 10.0.0.256, [card] and ") and masked[2] is None and masked[5] == "[ip] " * 600
 
 
+def with_check_digit(digits: str) -> str:
+    total = sum(int(d) if i % 2 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits)))
+    return digits + str(-total % 10)
+
+
+def test_order_numbers_are_not_taken_for_cards(spark):
+    """Cards, addresses and keys are made up for the test."""
+    pick = random.Random(5)
+    number = lambda n: "".join(pick.choice("123456789") for _ in range(n))
+    code = lambda: "".join(pick.choice("abcdefGHIJK0123456789") for _ in range(28)) + "a1"
+    card = lambda: with_check_digit(number(15))
+    order = lambda: (c := card())[:-1] + str((int(c[-1]) + 3) % 10)
+    rows = [(i, f"write to m{i}@example.org or n{i}@example.org, paid by {card()} and {card()}; " + (f"api_key = {code()}" if i % 3 == 0 else "")
+             + (f" with {order()} too" if i % 12 == 1 else "")) for i in range(600)]
+    found = personal_data.span_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kinds = Counter(s.kind for r in found for s in r.spans)
+    assert kinds["number"] == 0 and kinds["card"] == 1200 and kinds["email"] == 1200 and kinds["secret"] == 200
+
+
 def test_trees_as_expressions_score_like_the_model(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.linalg import Vectors
