@@ -7,8 +7,10 @@ counts is the one from which held-out spans reach the wanted precision.  Spans t
 plain one have no part in that, as the score doesn't decide about them.
 
 The trees learn from spans whose nature is known: those of a plain kind, and long codes that
-are assigned to a key, token, secret or password.  They are fitted on at most ``max_rows``
-texts, and become column expressions, so that texts are searched where they lie.
+are assigned to a key, token, secret or password.  All texts are searched for them, and spans
+with the same features are counted together; of each nature and kind the trees are fitted on
+about ``max_rows`` of these counts at most.  They become column expressions, so that texts are searched
+where they lie.
 
 Defined results: NULL and empty texts hold no spans; repeated rows are searched alike; without
 spans of both natures to learn from, only plain kinds are found; an empty table gives an empty
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -130,25 +133,33 @@ def _other_candidates(text: Column) -> Column:
 
 
 def fit_selector(docs: DataFrame, text_col: str = "text", max_rows: int = 20_000, precision: float = 0.95) -> Selector | None:
-    """Fits the trees on a sample of ``docs``; None if it lacks one of the two natures."""
-    sample = docs.sample(min(1.0, max_rows / max(docs.count(), 1)), seed=3)
+    """Fits the trees on the spans of all ``docs``; None if they lack one of the two natures."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = sample.select(let(plain_spans(text), lambda plain: F.transform(
+    found = docs.select(let(plain_spans(text), lambda plain: F.transform(
         F.concat(plain, _other_candidates(text)), lambda s: F.struct(s.alias("span"), _overlaps(s, plain).alias("plain")))).alias("all"))
     span = F.col("s.span")
     secret = ((span["kind"] == "secret") & span["before"].rlike(r"(?i)(key|token|secret|passw\w*)\s*[=:]\s*[\"']?$")
               & span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]"))
     rows = found.select(F.explode("all").alias("s")).select(
-        (F.col("s.plain") | secret).cast("double").alias("label"), F.col("s.plain").alias("plain"), F.pmod(F.xxhash64("s"), F.lit(4)).alias("part"),
-        *(c.alias(n) for n, c in zip(FEATURES, _features(span))))
-    rows = checkpointed(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
-    if rows.filter("part > 0").select("label").distinct().count() < 2:
+        (F.col("s.plain") | secret).cast("double").alias("label"), F.col("s.plain").alias("plain"), span["kind"].alias("kind"),
+        F.pmod(F.xxhash64("s"), F.lit(4)).alias("part"), *(c.alias(n) for n, c in zip(FEATURES, _features(span))))
+    alike = rows.groupBy("label", "plain", "kind", F.least("part", F.lit(1)).alias("part"), *FEATURES).agg(F.count("*").alias("n"))
+    alike = checkpointed(alike.withColumn("group", F.concat_ws(" ", "label", "plain", "kind")))
+    known = alike.filter("part > 0")
+    groups = known.groupBy("group", "label").agg(F.count("*").alias("rows"), F.sum("n").alias("spans")).collect()  # a few natures and kinds
+    if len({g["label"] for g in groups}) < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=3).fit(rows.filter("part > 0"))
+    # Each group weighs the same, so that rare secrets count beside many addresses.
+    weight = reduce(lambda w, g: F.when(F.col("group") == g["group"], F.col("n") * 1000.0 / g["spans"]).otherwise(w), groups, F.lit(0.0))
+    sample = known.withColumn("weight", weight).sampleBy("group", {g["group"]: min(1.0, max_rows / g["rows"]) for g in groups}, seed=3)
+    sample = checkpointed(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select("features", "label", "weight"))
+    if sample.select("label").distinct().count() < 2:
+        return None
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=3, weightCol="weight").fit(sample)
     selector = Selector(model.toDebugString, float("inf"))
-    held = rows.filter("part = 0 and not plain").select("label", F.round(selector.score(F.array(*FEATURES)), 6).alias("score"))
+    held = alike.filter("part = 0 and not plain").select("label", "n", F.round(selector.score(F.array(*FEATURES)), 6).alias("score"))
     right = total = 0
-    for score, good, n in held.groupBy("score").agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect():  # one row per set of leaves
+    for score, good, n in held.groupBy("score").agg(F.sum(F.col("label") * F.col("n")), F.sum("n")).orderBy(F.desc("score")).collect():  # one row per set of leaves
         right, total = right + good, total + n
         if right >= precision * total:
             selector.threshold = score - 1e-6

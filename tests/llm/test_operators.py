@@ -139,6 +139,17 @@ def test_order_numbers_are_not_taken_for_cards(spark):
     assert kinds["number"] == 0 and kinds["card"] == 1200 and kinds["email"] == 1200 and kinds["secret"] == 200
 
 
+def test_rare_secrets_are_learnt_from(spark):
+    """Keys and long codes are made up for the test."""
+    pick = random.Random(7)
+    code = lambda: "".join(pick.choice("abcdefGHIJK0123456789") for _ in range(28)) + "a1"
+    rows = [(i, f"see file {code()} from m{i}@example.org" + (f", token = {code()}" if i % 100 == 0 else "")) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    selector = personal_data.fit_selector(docs, max_rows=40)
+    found = docs.select("doc_id", personal_data.find_spans(F.col("text"), selector).alias("spans")).collect()
+    assert {r.doc_id for r in found if any(s.kind == "secret" for s in r.spans)} == set(range(0, 4000, 100))
+
+
 def test_trees_as_expressions_score_like_the_model(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.linalg import Vectors
