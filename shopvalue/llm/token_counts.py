@@ -25,6 +25,8 @@ from .bpe import PrefixTokens
 #: How byte-level BPE tokenizers split a text into chunks.
 CHUNKS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Chunks that exist only as a whole: a part of one is split in another way.
+CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 #: Chunks remembered by a worker; beyond that it starts anew.
 REMEMBERED = 1_000_000
 
@@ -92,7 +94,7 @@ class PrefixCounter:
         for chunk, n in zip(chunks, counts):
             chunk, special = chunk if isinstance(chunk, tuple) else (chunk, False)
             if n > left:
-                return total, length + (0 if special or chunk[0] == "'" else self._fit(chunk, left))
+                return total, length + (0 if special or chunk in CONTRACTIONS else self._fit(chunk, left))
             left, length = left - n, length + len(chunk)
         return total, length
 

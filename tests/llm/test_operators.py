@@ -258,6 +258,17 @@ def test_token_counts_equal_the_library(docs, texts):
         assert total == size(text) and size(text[:fit]) <= 7 and (fit == len(text)) == (total <= 7)
 
 
+def test_budget_that_ends_in_a_punctuation_run():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    size = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    with open(file, "rb") as content:
+        counter = token_counts.PrefixCounter(content.read())
+    for text in ("'" + "-+" * 40, "it's '" + "=?" * 30, "we're"):
+        for limit in range(1, 9):
+            assert counter.count(text, limit) == (size(text), max(n for n in range(len(text) + 1) if size(text[:n]) <= limit))
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)
