@@ -11,7 +11,8 @@ extended by the best of them:
 Characters without a piece become byte pieces.  Results equal those of the library.
 
 Defined results: NULL is encoded like an empty text, which has no pieces; repeated rows are
-encoded alike; an empty table gives an empty result.
+encoded alike; a text of any length is encoded whole; an empty table gives an empty result;
+columns besides the id and the text, whatever their names, are left out.
 """
 
 from __future__ import annotations
@@ -22,16 +23,16 @@ from itertools import groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from ..session import ship_package
 from .bpe import PrefixTokens
+from .slices import KnownWords, id_lists, small_slices
 
 SPACE = "▁"
-#: Words remembered by a worker; beyond that it starts anew.
-REMEMBERED = 1_000_000
 
 
 class Segmenter:
@@ -91,7 +92,7 @@ class Codec:
         inner = re.compile(f"[^{SPACE}]{SPACE}")
         # no piece spans the start of a word in most models: then each word is segmented on its own
         self.words = re.compile(".+" if any(map(inner.search, scores)) else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.S).findall
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords()
 
     def _word(self, word: str) -> bytes:
         found = []
@@ -102,22 +103,22 @@ class Codec:
                 found += [self.bytes[b] for b in piece.encode()]
             elif not found or found[-1] != self.library.unk_id():
                 found.append(self.library.unk_id())
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         out = np.array(found, np.int32).tobytes()
         if len(word) < 100:
-            self.known[word] = out
+            self.known.remember(word, out)
         return out
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytes:
+        """The piece ids of ``text``, 32 bits each."""
         known = self.known
+        known.make_room()
         words = self.words(self.library.normalize(text))
-        return np.frombuffer(b"".join([known[w] if w in known else self._word(w) for w in words]), np.int32)
+        return b"".join([known[w] if w in known else self._word(w) for w in words])
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: bytes) -> str:
         """The text of ``ids``, without the space that encoding puts before the first word."""
         raw = self.raw
-        return b"".join([raw[i] for i in ids.tolist()]).decode(errors="replace")[1:]
+        return b"".join([raw[i] for i in np.frombuffer(ids, np.int32).tolist()]).decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -125,39 +126,41 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def broadcast_model(docs: DataFrame, model_file: str):
-    """The content of ``model_file``, read by the driver, for :func:`encode` and :func:`decode`."""
+def _broadcast_model(docs: DataFrame, model_file: str):
+    """The content of ``model_file``, read by the driver."""
     ship_package(docs.sparkSession)
     with open(model_file, "rb") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(text: Column, model) -> Column:
-    """Piece ids of each text."""
-    def ids(texts: pd.Series) -> pd.Series:
-        codec = _codec(model.value)
-        return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
-    return F.pandas_udf(ids, "array<int>")(text)
-
+def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, n_pieces, pieces, restored`` for every document; ``restored``: decoding gives its text again."""
+    model = _broadcast_model(docs, model_file)
 
-def decode(ids: Column, model) -> Column:
-    """The text of each list of piece ids; empty for NULL."""
-    def texts(lists: pd.Series) -> pd.Series:
+    def encode(batches):
         codec = _codec(model.value)
-        return pd.Series([codec.decode(np.asarray(x if x is not None else [], np.int32)) for x in lists], dtype=object)
-    return F.pandas_udf(texts, "string")(ids)
+        for batch in small_slices(batches):
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            found = [codec.encode(text) for text in texts]
+            restored = [codec.decode(ids) == text for ids, text in zip(found, texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(ids) // 4 for ids in found], pa.int64()), id_lists(found), pa.array(restored, pa.bool_())],
+                [id_col, "n_pieces", "pieces", "restored"])
 
+    schema = StructType().add(id_col, docs.schema[id_col].dataType).add("n_pieces", LongType()).add(
+        "pieces", ArrayType(IntegerType())).add("restored", BooleanType())
+    return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
-def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, n_pieces, pieces, restored`` for every document; ``restored``: decoding gives its text again."""
-    model = broadcast_model(docs, model_file)
 
-    def both(texts: pd.Series) -> pd.DataFrame:
+def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
+    """``id_col, text`` of every list of piece ids; an empty text for NULL."""
+    model = _broadcast_model(encoded, model_file)
+
+    def decode(batches):
         codec = _codec(model.value)
-        found = [codec.encode(t or "") for t in texts]
-        same = [codec.decode(x) == (t or "") for x, t in zip(found, texts)]
-        return pd.DataFrame({"pieces": pd.Series(found, dtype=object), "restored": same})
+        for batch in batches:
+            texts = [codec.decode(np.array(ids.as_py() or [], np.int32).tobytes()) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [id_col, "text"])
 
-    found = F.pandas_udf(both, "pieces array<int>, restored boolean")(F.col(text_col))
-    return (docs.select(F.col(id_col), found.alias("found"))
-            .select(id_col, F.size("found.pieces").cast("long").alias("n_pieces"), "found.pieces", "found.restored"))
+    schema = StructType().add(id_col, encoded.schema[id_col].dataType).add("text", StringType())
+    return encoded.select(id_col, pieces_col).mapInArrow(decode, schema)

@@ -74,7 +74,7 @@ def too_short(n_words: Column) -> Column:
 
 
 def too_repetitive(n_words: Column, n_repeat_words: Column) -> Column:
-    return 100 * n_repeat_words > 30 * n_words
+    return 100 * n_repeat_words.cast("long") > 30 * n_words.cast("long")
 
 
 #: The rules that make up ``base_failed``.

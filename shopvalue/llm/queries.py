@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash, token_counts, toxicity, url_filter
+from . import (byte_bpe, decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash, token_counts, toxicity,
+               url_filter, vector_codes)
 from ..session import checkpointed
 from .text import broadcast_if_small
 
@@ -65,9 +66,9 @@ def select_like_good_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Draws as large a share of all documents as is labelled good, preferring those like the good ones."""
     labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    good = checkpointed(labels.filter("quality = 1"))
-    docs = table(spark, tables_dir, "documents").join(broadcast_if_small(good), "doc_id", "left")
-    return resampling.resample(docs, F.col("quality") == 1, share)
+    good = checkpointed(labels.filter("quality = 1").select("doc_id", F.lit(True).alias("good")))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
+    return resampling.resample(docs, F.col("good"), share)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +93,26 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("places", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", places.alias("places")).select(
         "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("places").alias("spans"))
+
+
+def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many byte-level BPE tokens every document has, with digests of its token ids and of the bytes
+    that they decode to; reads ``$TOKENIZER_DIR``."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(table(spark, tables_dir, "documents"), file), file)
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its squared error, the error of its label and a
+    digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(table(spark, tables_dir, "embeddings"), "label")
+    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, x: total + x)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    found = coded.select("vec_id", "label", code.alias("code"), error.alias("error"))
+    by_label = checkpointed(found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    text = ",".join(str(x) for part in codebooks for entry in part for x in entry)
+    return found.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(text), 256).alias("codebooks_sha256"))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopvalue.llm import (decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash,
+from shopvalue.llm import (byte_bpe, decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash,
                            token_counts, toxicity, url_filter)
 from shopvalue.llm.licence_templates import MIT_GRANT, TEMPLATES
 
@@ -279,7 +282,42 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, texts):
         codec = pieces.Codec(content.read())
     for text in odd_texts():
         ids = codec.encode(text)
-        assert ids.tolist() == library.encode(text) and codec.decode(ids) == text
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(text) and codec.decode(ids) == text
+    decoded = pieces.decode_documents(got.unionByName(got.limit(1).selectExpr("-1L doc_id", "0L n_pieces", "null pieces", "true restored")), file)
+    assert Counter(map(tuple, decoded.collect())) == Counter([(i, t or "") for i, t in texts] + [(-1, "")])
+    assert pieces.encode_documents(docs.limit(0), file).isEmpty()
+
+
+def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs, texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(file, "rb") as content:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content)}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = byte_bpe.encode_documents(docs, file)
+    decoded = byte_bpe.decode_documents(encoded, file).collect()
+    assert Counter((r.doc_id, tuple(r.tokens), bytes(r.data)) for r in decoded) == Counter(
+        (i, tuple(library.encode_ordinary(t or "")), (t or "").encode()) for i, t in texts)
+    assert byte_bpe.encode_documents(docs.limit(0), file).isEmpty()
+    with open(file, "rb") as content:
+        codec = byte_bpe.Codec(content.read())
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(odd_texts())] == [library.encode_ordinary(t) for t in odd_texts()]
+
+
+def test_merges_that_become_possible_late_come_first():
+    """With these ranks joining a and b allows a merge of an earlier rank."""
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 300, b"cd": 301, b"ab": 302, b"abcd": 303, b"ba": 304}
+
+    def plain(word):
+        parts = [bytes([b]) for b in word]
+        while ranked := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            i = min(ranked)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [ranks[p] for p in parts]
+    pick = random.Random(9)
+    words = ["".join(pick.choice("abcd") for _ in range(pick.randrange(2, 12))).encode() for _ in range(500)]
+    got = byte_bpe.MergeReplay(ranks).encode(words)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in got] == [[ranks[w]] if w in ranks else plain(w) for w in words]
 
 
 def test_unigram_segmentation_has_the_best_score():
