@@ -7,13 +7,12 @@ its result is written as Parquet and read again, so a later failure repeats one
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.llm import decontaminate, personal_data, pieces, quality_rules, simhash
 from shopvalue.llm.queries import table
-from shopvalue.session import work_dir
+from shopvalue.session import StepTables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,11 +50,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; the stages' tables lie in the session's shared work folder."""
-    docs = table(spark, tables_dir, "documents")
-    folder = work_dir(spark, f"corpus-{uuid.uuid4().hex}")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """All stages over the ``documents`` table; the last stage's table stays in the session's shared work folder."""
+    docs, tables = table(spark, tables_dir, "documents"), StepTables(spark, "corpus")
+    for _, stage in STAGES:
+        docs = tables.write(stage(spark, docs, tables_dir))
     return docs

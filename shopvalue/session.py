@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Session setting that names the work folder; unlike Spark's own it can be changed while a session runs.
+WORK_DIR = "shopvalue.work.dir"
+
+
 def build_session(master: str | None = None, app_name: str = "shopvalue",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the settings the jobs are tuned for.
@@ -40,21 +45,19 @@ def build_session(master: str | None = None, app_name: str = "shopvalue",
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for what jobs write: ``shopvalue.work.dir``, else ``spark.checkpoint.dir``.
 
-    When that setting is missing and Spark runs in local mode, a fresh local folder
-    is created and registered as the checkpoint folder; on a cluster the setting is
-    required, because executors must all see the folder.
+    Where neither is set and Spark runs in local mode, a fresh local folder is made and
+    noted in ``shopvalue.work.dir``; on a cluster one of them is required, because all
+    executors must see the folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get(WORK_DIR, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set spark.checkpoint.dir or {WORK_DIR} to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="shopvalue-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        spark.conf.set(WORK_DIR, base)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base
 
@@ -76,6 +79,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class StepTables:
+    """Tables that a job of several steps writes for itself, each taking the place of the one before.
+
+    They lie in a new folder of the shared work folder, so a failure repeats one step only.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.steps = spark, work_dir(spark, f"{name}-{uuid.uuid4().hex}"), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read again; the table of the step before is removed, as ``df`` has been computed."""
+        before, self.steps = f"{self.folder}/{self.steps}", self.steps + 1
+        df.write.parquet(f"{self.folder}/{self.steps}")
+        if self.steps > 1:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.steps}")
+
+
 _SHIPPED: set[str] = set()
 
 

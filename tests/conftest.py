@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from shopvalue.session import build_session
+from shopvalue.session import WORK_DIR, build_session
 
 SHOP_TABLES = ["order_lines", "order_headers", "order_status_changes", "customer_metrics",
                "cohort_counts", "product_catalog"]
@@ -25,11 +25,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="shopvalue-test-")
     session = build_session(master="local[8]", app_name="shopvalue-tests", shuffle_partitions=8,
                             conf={"spark.driver.memory": "8g",
-                                  "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+                                  "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                  WORK_DIR: os.path.join(scratch, "work")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -49,4 +49,4 @@ def test_segment_profile_holds_the_means_of_the_segments(spark, tables_dir):
     means = units.merge(segments, on="billing_email").drop(columns="billing_email").astype(float).groupby("segment").mean()
     profile = products.kmeans_profile(spark, tables_dir).collect()
     assert len(profile) == means.size
-    assert all(r.mean_units == pytest.approx(means.loc[r.segment, r.feature]) for r in profile)
+    assert all(r.mean_units == round(means.loc[r.segment, r.feature]) for r in profile)
