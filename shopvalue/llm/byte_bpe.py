@@ -14,6 +14,8 @@ columns besides the id and the text, whatever their names, are left out.
 from __future__ import annotations
 
 import base64
+import gc
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -28,6 +30,10 @@ from ..session import ship_package
 from .slices import KnownWords, id_lists, small_slices
 from .token_counts import CHUNKS
 
+#: The same split of Latin-1 texts, for the faster standard module: white space, letters and digits are listed.
+BLANK, LETTER, DIGIT = r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+LATIN_CHUNKS = (f" ?[{LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{DIGIT}]+| ?[^{BLANK}{LETTER}{DIGIT}]+"
+                f"|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: Bytes of the words whose merges are replayed together.
 REPLAYED_BYTES = 250_000
 
@@ -45,6 +51,8 @@ class MergeReplay:
             for i in range(1, len(token)):
                 if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None:
                     self.with_next.setdefault(left, {})[right] = self.with_last.setdefault(right, {})[left] = rank
+        #: The merge of each pair of bytes, or -1.
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
 
     def encode(self, words: list[bytes]) -> Iterator[bytes]:
         """The 32-bit token ids of each word; a word that is a token itself stays whole."""
@@ -67,17 +75,18 @@ class MergeReplay:
         if not words:
             return []
         ends = np.cumsum([len(word) + 1 for word in words]) - 1
-        row = self.bytes[np.frombuffer(b"\0".join([*words, b""]), np.uint8)]
+        raw = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
+        row = self.bytes[raw]
         row[ends] = self.end
         tokens = row.tolist()
         before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
         none: dict[int, int] = {}
         #: The merge that takes each token and the one after it, or -1, and where each merge applies.
-        merge = [self.with_next.get(left, none).get(right, -1) for left, right in zip(tokens, tokens[1:])] + [-1]
-        places: dict[int, list[int]] = {}
-        for place, rank in enumerate(merge):
-            if rank >= 0:
-                places.setdefault(rank, []).append(place)
+        first = np.append(self.byte_pairs[raw[:-1], raw[1:]], -1)
+        first[ends] = first[ends - 1] = -1
+        merge, order = first.tolist(), np.argsort(first, kind="stable")
+        ranks, starts = np.unique(first[order], return_index=True)
+        places = {rank: part.tolist() for rank, part in zip(ranks.tolist(), np.split(order, starts[1:])) if rank >= 0}
         waiting = list(places)
         heapify(waiting)
         while waiting:
@@ -117,15 +126,26 @@ class MergeReplay:
         return [found[start:stop].tobytes() for start, stop in zip([0, *stops], stops)]
 
 
-class Codec:
-    """Encodes texts and decodes ids with the rank file in ``content``."""
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file and their ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
+class Encoder:
+    """Encodes texts with the rank file in ``content``."""
 
     def __init__(self, content: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        self.replay = MergeReplay(ranks)
-        self.split = regex.compile(CHUNKS).findall
+        self.replay = MergeReplay(read_ranks(content))
+        self.split_any, self.split_latin = regex.compile(CHUNKS).findall, re.compile(LATIN_CHUNKS).findall
         self.known = KnownWords()
-        self.raw = {rank: token for token, rank in ranks.items()}
+
+    def split(self, text: str) -> list[str]:
+        """The words of ``text``; merges never cross their borders."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.split_any(text)
+        return self.split_latin(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The 32-bit token ids of each text."""
@@ -136,13 +156,17 @@ class Codec:
             known.remember(word, ids)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.raw.__getitem__, ids))
+
+@lru_cache(maxsize=2)
+def _encoder(content: bytes) -> Encoder:
+    encoder = Encoder(content)
+    gc.freeze()  # the tables stay, so the garbage collector needn't visit them again and again
+    return encoder
 
 
 @lru_cache(maxsize=2)
-def _codec(content: bytes) -> Codec:
-    return Codec(content)
+def _token_bytes(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(content).items()}
 
 
 def _broadcast_ranks(df: DataFrame, rank_file: str):
@@ -157,9 +181,9 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     ranks = _broadcast_ranks(docs, rank_file)
 
     def encode(batches):
-        codec = _codec(ranks.value)
+        encoder = _encoder(ranks.value)
         for batch in small_slices(batches):
-            found = codec.encode([text or "" for text in batch.column(1).to_pylist()])
+            found = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(found)], [id_col, "tokens"])
 
     schema = StructType().add(id_col, docs.schema[id_col].dataType).add("tokens", ArrayType(IntegerType()))
@@ -171,11 +195,11 @@ def decode_documents(encoded: DataFrame, rank_file: str, id_col: str = "doc_id",
     ranks = _broadcast_ranks(encoded, rank_file)
 
     def decode(batches):
-        codec = _codec(ranks.value)
+        token = _token_bytes(ranks.value).__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                data = [codec.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in part.column(1)]
+                data = [b"".join(map(token, ids.values.to_pylist())) if ids.is_valid else b"" for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [id_col, "tokens", "data"])
 
     schema = StructType().add(id_col, encoded.schema[id_col].dataType).add("tokens", ArrayType(IntegerType())).add("data", BinaryType())

@@ -300,8 +300,11 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs, texts):
         (i, tuple(library.encode_ordinary(t or "")), (t or "").encode()) for i, t in texts)
     assert byte_bpe.encode_documents(docs.limit(0), file).isEmpty()
     with open(file, "rb") as content:
-        codec = byte_bpe.Codec(content.read())
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(odd_texts())] == [library.encode_ordinary(t) for t in odd_texts()]
+        encoder = byte_bpe.Encoder(content.read())
+    for character in map(chr, range(256)):
+        text = f"a{character}1 {character}{character}b"
+        assert encoder.split_latin(text) == encoder.split_any(text)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(odd_texts())] == [library.encode_ordinary(t) for t in odd_texts()]
 
 
 def test_merges_that_become_possible_late_come_first():
