@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopvalue.functions.columns import month_index, safe_divide, year_month
+from shopvalue.operators.cohorts import build_cohort_matrix, retention_overall
 from shopvalue.operators.scalars import combine_rows
 
 CUSTOMER = "billing_email"
@@ -135,6 +136,27 @@ def traditional_clv(lines: DataFrame, retention: DataFrame, revenue_grain: str =
         (F.col("retention_rate") * 100.0).alias("retention_pct"))
 
 
+def clv_models(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """All three lifetime values at once, as rows ``model, clv``, for lines that only name their order.
+
+    Each line counts its order's total, a NULL total as 0.  Lines are counted per order
+    before they meet the orders, so one row per order is shuffled.
+    """
+    sold = orders.join(lines.groupBy("order_id").agg(F.count("*").alias("lines")), "order_id")
+    monthly = (_keyed_lines(sold).groupBy(CUSTOMER, year_month("date_created").alias("year_month"))
+               .agg(F.sum(F.coalesce("total", F.lit(0)) * F.col("lines")).cast("double").alias("revenue"),
+                    F.count_distinct("order_id").alias("orders")))
+    spend = monthly.agg(F.avg("revenue").alias("revenue"), F.avg("orders").alias("frequency"))
+    value = sold.agg(F.avg(F.col("total").cast("double")).alias("order_value"))
+    life = avg_lifespan(orders).select("lifespan_months")
+    rates = retention_overall(build_cohort_matrix(orders))
+    factors = combine_rows(spend, value, life, rates)
+    models = {"basic": F.col("revenue") * F.col("lifespan_months"),
+              "granular": F.col("order_value") * F.col("frequency") * F.col("lifespan_months"),
+              "traditional": F.col("revenue") * safe_divide("retention_rate", "churn_rate")}
+    return factors.select(F.inline(F.array(*[F.struct(F.lit(m).alias("model"), v.alias("clv")) for m, v in models.items()])))
+
+
 def customer_value_summary(lines: DataFrame) -> DataFrame:
     """One row per customer: first and last order, orders, active months, revenue,
     mean spend per active month and lifespan in months (line grain)."""

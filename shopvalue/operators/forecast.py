@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvalue.functions.columns import history_filter, in_month_of
@@ -64,13 +64,24 @@ def feature_aggs(in_history: Column, snapshot) -> list[Column]:
     ]
 
 
-def rfm_features(lines: DataFrame, snapshot, include_last_day: bool = False) -> DataFrame:
+def totals_at_grain(lines: DataFrame, revenue_grain: str) -> DataFrame:
+    """``lines`` whose ``total`` adds up once per line, or once per order (on the order's earliest line)."""
+    if revenue_grain == "line":
+        return lines
+    if revenue_grain != "order":
+        raise ValueError("revenue_grain must be 'line' or 'order'")
+    first = F.row_number().over(Window.partitionBy(CUSTOMER, "order_id").orderBy(F.col("date_created").asc_nulls_last())) == 1
+    return lines.withColumn("_first", first).withColumn("total", F.when(F.col("_first"), F.col("total"))).drop("_first")
+
+
+def rfm_features(lines: DataFrame, snapshot, include_last_day: bool = False, revenue_grain: str = "line") -> DataFrame:
     """Recency, frequency, monetary and quantity features per customer at ``snapshot``."""
+    lines = totals_at_grain(lines, revenue_grain)
     hist = history_lines(lines.filter(F.col(CUSTOMER).isNotNull()), snapshot, include_last_day)
     return hist.groupBy(CUSTOMER).agg(*feature_aggs(F.lit(True), snapshot))
 
 
-def training_set(lines: DataFrame, snapshot, include_last_day: bool = False) -> DataFrame:
+def training_set(lines: DataFrame, snapshot, include_last_day: bool = False, revenue_grain: str = "line") -> DataFrame:
     """Features at ``snapshot`` with ``label``, the orders in the snapshot's month.
 
     One scan and one aggregate: lines in the history or in the label month are
@@ -80,7 +91,7 @@ def training_set(lines: DataFrame, snapshot, include_last_day: bool = False) ->
     """
     in_hist = history_filter("date_created", snapshot, include_last_day)
     in_month = in_month_of("date_created", snapshot)
-    rows = lines.filter(F.col(CUSTOMER).isNotNull() & (in_hist | in_month))
+    rows = totals_at_grain(lines, revenue_grain).filter(F.col(CUSTOMER).isNotNull() & (in_hist | in_month))
     return (rows.groupBy(CUSTOMER)
             .agg(F.max(in_hist).alias("_seen"), *feature_aggs(in_hist, snapshot),
                  F.count_distinct(F.when(in_month, F.col("order_id"))).alias("label"))
@@ -132,7 +143,7 @@ def complete_rows(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return df.filter(ok)
 
 
-def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def solve_symmetric(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Least-squares solution of a x = b for a symmetric PSD a, scaled to unit diagonal."""
     d = np.sqrt(np.where(np.diag(a) > 0, np.diag(a), 1.0))
     scaled = a / np.outer(d, d)
@@ -164,10 +175,10 @@ def fit_least_squares(df: DataFrame, features: list[str], label: str,
     raw = cov + n * np.outer(means, means)
     p = k - 1
     if fit_intercept:
-        beta = _solve(cov[:p, :p], cov[:p, p])
+        beta = solve_symmetric(cov[:p, :p], cov[:p, p])
         intercept = float(means[p] - means[:p] @ beta)
     else:
-        beta = _solve(raw[:p, :p], raw[:p, p])
+        beta = solve_symmetric(raw[:p, :p], raw[:p, p])
         intercept = 0.0
     return LinearModel(features=list(features), coefficients=[float(b) for b in beta],
                        intercept=intercept, n=n, gram=raw[:p, :p], xty=raw[:p, p],

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.operators import clv, cohorts
 from shopvalue.plans.inputs import clean_lines, cohort_cells, orders
+from shopvalue.sources.catalog import NamedTables
+from shopvalue.sources.tables import read_table
 
 LINE_KEYS = ("order_id", "billing_email", "date_created", "total")
 
@@ -73,6 +75,20 @@ def traditional_clv_from_orders(spark: SparkSession, tables_dir: str) -> DataFra
         "avg_monthly_revenue", "retention_rate", "churn_rate", "clv")
 
 
+def clv_from_named_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic, granular and traditional CLV of a shop whose catalog tables have their own names and columns.
+
+    The folder's ``orders`` and ``lineitem`` are entered in the session's catalog first.
+    """
+    names = {"order_headers": "clv_orders", "order_lines": "clv_order_items"}
+    for table, name in zip(("orders", "lineitem"), names.values()):
+        read_table(spark, tables_dir, table).createOrReplaceTempView(name)
+    shop = NamedTables(names, {
+        "order_headers": {"billing_email": "o_custkey", "order_id": "o_orderkey", "date_created": "o_orderdate", "total": "o_totalprice"},
+        "order_lines": {"order_id": "l_orderkey"}})
+    return clv.clv_models(shop.read(spark, "order_headers"), shop.read(spark, "order_lines"))
+
+
 def customer_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clv.customer_value_summary(clean_lines(spark, tables_dir, *LINE_KEYS))
 

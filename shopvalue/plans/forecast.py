@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.functions.columns import history_filter, in_month_of
 from shopvalue.operators import forecast as fc
-from shopvalue.operators import inference
+from shopvalue.operators import inference, rolling
 from shopvalue.operators.scalars import combine_rows
 from shopvalue.plans.inputs import clean_lines
 
@@ -160,3 +160,8 @@ def ols_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
         return inference.residual_diagnostics(spark, train, model, "label", CUSTOMER)
     finally:
         train.unpersist()
+
+
+def rolling_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next-month forecast replayed for every month since January 2019, beside the orders placed."""
+    return rolling.rolling_backtest(_lines(spark, tables_dir), since="2019-01")

@@ -9,7 +9,8 @@ from shopvalue.sources import tables
 
 def clean_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Order lines, one row per ``line_id`` from its latest load, with ``columns``."""
-    raw = tables.read_order_lines(spark, tables_dir)
+    needed = list(dict.fromkeys(["line_id", *columns, "loaded_at"])) if columns else None
+    raw = tables.read_order_lines(spark, tables_dir, needed)
     return tables.latest_lines(raw, list(columns) if columns else None)
 
 

@@ -17,6 +17,7 @@ JOBS = {
     "granular_clv": clv.granular_clv,
     "traditional_clv": clv.traditional_clv,
     "traditional_clv_from_orders": clv.traditional_clv_from_orders,
+    "clv_from_named_tables": clv.clv_from_named_tables,
     "customer_value_summary": clv.customer_value_summary,
     "monthly_shop_revenue": clv.monthly_shop_revenue,
     "monthly_order_counts": clv.monthly_order_counts,
@@ -61,6 +62,7 @@ JOBS.update({
     "forecast_customer_orders": forecast.forecast_customer_orders,
     "forecast_total_orders": forecast.forecast_total_orders,
     "forecast_backtest": forecast.forecast_backtest,
+    "rolling_forecast_backtest": forecast.rolling_forecast_backtest,
     "ols_coefficients": forecast.ols_coefficients,
     "ols_fit_statistics": forecast.ols_fit_statistics,
     "ols_residual_diagnostics": forecast.ols_residual_diagnostics,

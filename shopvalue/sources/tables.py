@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvalue.functions.columns import nan_to_null
+from shopvalue.sources.catalog import NamedTables
 
 MONEY = T.DecimalType(18, 2)
 
@@ -82,7 +83,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | NamedTables, name: str) -> DataFrame:
+    """One table of a folder, or of the catalog where ``tables_dir`` names tables there."""
+    if isinstance(tables_dir, NamedTables):
+        return tables_dir.read(spark, name)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -100,8 +104,8 @@ def check_columns(df: DataFrame, schema: T.StructType, strict_types: bool = True
 
 
 def _conform(df: DataFrame, schema: T.StructType, columns=None) -> DataFrame:
-    check_columns(df, schema, strict_types=False)
     names = columns or [f.name for f in schema.fields]
+    check_columns(df, T.StructType([f for f in schema.fields if f.name in names]), strict_types=False)
     types = {f.name: f.dataType for f in schema.fields}
     return df.select(*[F.col(n).cast(types[n]).alias(n) if n in types else F.col(n) for n in names])
 

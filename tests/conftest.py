@@ -10,7 +10,7 @@ import pytest
 from shopvalue.session import WORK_DIR, build_session
 
 SHOP_TABLES = ["order_lines", "order_headers", "order_status_changes", "customer_metrics",
-               "cohort_counts", "product_catalog"]
+               "cohort_counts", "product_catalog", "orders", "lineitem"]
 
 
 def data_root() -> str:
