@@ -6,7 +6,7 @@ distributed.  The fit alternates exact non-negative least squares:
 
 * W step: with H fixed, every row's k weights are solved exactly inside the
   tasks (numpy over Arrow batches, ``mapInPandas``); each task returns only the
-  partial sums W'W (k x k) and W'X (k x d).
+  partial sums W'W (k x k) and W'X (k x d), which executors add up to one row.
 * H step: with those sums, each column of H is an exact k-variable NNLS on the
   driver.
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import itertools
 import warnings
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -162,41 +163,63 @@ def _nndsvda_start(x: DataFrame, cols: list[str], k: int) -> tuple[np.ndarray, f
     return h, float(np.trace(g))
 
 
-def fit_nmf(df: DataFrame, cols: list[str], k: int = 4, max_iter: int = 200,
-            tol: float = 1e-4) -> tuple[np.ndarray, float, int]:
-    """Components H (k x d), final squared error and passes used.
+@dataclass
+class Factorisation:
+    """Fitted components (k x d) and how the fit went."""
+
+    components: np.ndarray
+    squared_error: float
+    passes: int
+    converged: bool
+    customers: int
+    left_out: int  # rows that a non-negative factorisation can't take
 
-    Raises ``ValueError`` when a value is NULL, NaN or negative.  The fit ends
-    when the error falls by less than ``tol`` x the starting error, and warns
-    if ``max_iter`` passes do not get there.
+
+def factorise(df: DataFrame, cols: list[str], k: int = 4, max_iter: int = 200, tol: float = 1e-4) -> Factorisation:
+    """Fits the rows of ``df`` whose ``cols`` are all present and non-negative.
+
+    ``df`` is read twice, so pass a table that is already written.  The fit ends when the
+    error falls by less than ``tol`` x the starting error, and warns if ``max_iter`` passes
+    do not get there.
     """
-    _check_input(df, cols)
     ship_package(df.sparkSession)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).cache()
+    ok = valid_rows(df, cols)
+    total = df.agg(F.count_if(ok).alias("fitted"), F.count_if(~ok).alias("left_out")).first()
+    x = df.filter(ok).select(*[F.col(c).cast("double").alias(c) for c in cols]).cache()
     try:
         h, xx = _nndsvda_start(x, cols, k)
         d = len(cols)
-        schema = T.StructType([T.StructField(f"s{i}", T.DoubleType()) for i in range(k * k + k * d)])
+        names = [f"s{i}" for i in range(k * k + k * d)]
         first_err = prev_err = None
-        err = float("nan")
-        it = 0
-        for it in range(1, max_iter + 1):
-            # one row of partial sums per partition: the row count is the partition count
-            parts = x.mapInPandas(_gram_sums(h, cols), schema).collect()
-            vec = np.sum([np.array(list(r), dtype=float) for r in parts], axis=0)
+        err, it, converged = float("nan"), 0, False
+        while it < max_iter and not converged:
+            it += 1
+            sums = x.mapInPandas(_gram_sums(h, cols), ", ".join(f"{n} double" for n in names))
+            vec = np.array([value or 0.0 for value in sums.agg(*map(F.sum, names)).first()])
             ww, wx = vec[:k * k].reshape(k, k), vec[k * k:].reshape(k, d)
             h = _nnls_columns(ww, wx)
             err = float(xx - 2 * np.sum(h * wx) + np.sum(h * (ww @ h)))
             if first_err is None:
                 first_err = err
-            elif abs(prev_err - err) <= tol * max(first_err, 1e-300):
-                break
+            else:
+                converged = abs(prev_err - err) <= tol * max(first_err, 1e-300)
             prev_err = err
-        else:
-            warnings.warn(f"the factorisation still improves after {max_iter} passes", RuntimeWarning, stacklevel=2)
     finally:
         x.unpersist()
-    return h, max(err, 0.0), it
+    if not converged:
+        warnings.warn(f"the factorisation still improves after {it} passes", RuntimeWarning, stacklevel=2)
+    return Factorisation(h, max(err, 0.0), it, converged, total.fitted, total.left_out)
+
+
+def fit_nmf(df: DataFrame, cols: list[str], k: int = 4, max_iter: int = 200,
+            tol: float = 1e-4) -> tuple[np.ndarray, float, int]:
+    """Components H (k x d), final squared error and passes used.
+
+    As :func:`factorise`, but raises ``ValueError`` when a value is NULL, NaN or negative.
+    """
+    _check_input(df, cols)
+    fit = factorise(df, cols, k, max_iter, tol)
+    return fit.components, fit.squared_error, fit.passes
 
 
 def components_frame(spark, h: np.ndarray, cols: list[str]) -> DataFrame:

@@ -75,6 +75,7 @@ JOBS.update({
     "segment_profile": metrics.segment_profile,
     "upstream_metrics_check": metrics.upstream_metrics_check,
     "nmf_components": metrics.nmf_components,
+    "nmf_fit_report": metrics.nmf_fit_report,
     "nmf_weights": metrics.nmf_weights,
     "nmf_segments": metrics.nmf_segments,
     "nmf_profile": metrics.nmf_profile,

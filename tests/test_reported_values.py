@@ -7,7 +7,8 @@ import os
 import numpy as np
 import pytest
 
-from shopvalue.plans import forecast, products
+from shopvalue.operators.metrics import METRICS
+from shopvalue.plans import forecast, metrics, products
 
 FEATURES = ["recency", "frequency", "monetary", "quantity_avg", "quantity_total"]
 
@@ -50,3 +51,25 @@ def test_segment_profile_holds_the_means_of_the_segments(spark, tables_dir):
     profile = products.kmeans_profile(spark, tables_dir).collect()
     assert len(profile) == means.size
     assert all(r.mean_units == round(means.loc[r.segment, r.feature]) for r in profile)
+
+
+def test_factorisation_profiles_hold_the_means_of_their_segments(spark, tables_dir):
+    upstream = metrics.nonzero_ltv_customers(spark, tables_dir).toPandas()
+    segments = metrics.nmf_segments(spark, tables_dir).toPandas()
+    means = upstream.merge(segments, on="billing_email").groupby("segment", dropna=False)[METRICS].mean()
+    profile = metrics.nmf_profile(spark, tables_dir).collect()
+    assert len(profile) == means.size
+    for row in profile:
+        expected = means.loc[np.nan if row.segment is None else row.segment, row.feature]
+        assert row.mean_value == pytest.approx(round(expected))
+    report = metrics.nmf_fit_report(spark, tables_dir).first()
+    assert report.converged and report.customers == segments["segment"].notna().sum() and report.left_out == segments["segment"].isna().sum()
+
+
+def test_factorisation_profile_from_orders_covers_every_paying_customer(spark, tables_dir):
+    built = metrics.build_customer_metrics(spark, tables_dir).toPandas()
+    built = built[built["ltv"].notna() & (built["ltv"] != 0)]
+    rows = [r for r in metrics.nmf_profile_from_orders(spark, tables_dir).collect() if r.feature == "total_order_count"]
+    assert sum(r.customers for r in rows) == len(built)
+    orders = sum(r.mean_value * r.customers for r in rows)
+    assert orders == pytest.approx(built["total_order_count"].sum(), abs=0.5 * len(built))
