@@ -31,7 +31,7 @@ from shopvalue.functions.columns import month_index, year_month
 from shopvalue.operators.cohorts import cohort_grid
 from shopvalue.sources import tables
 from shopvalue.sources.loaders import QUARANTINE_REASON
-from shopvalue.streaming.ledger import BATCH, KeyedLedger, run_to_end
+from shopvalue.streaming.ledger import KeyedLedger, near_keys, run_to_end
 
 
 def _reader(spark: SparkSession, schema, source: str, max_files: int | None):
@@ -96,45 +96,38 @@ def _cell(prefix: str = ""):
     return email.isNotNull() & date.isNotNull(), email, year_month(date)
 
 
+def _revenue_ledger(spark, out_dir):
+    return KeyedLedger(spark, os.path.join(out_dir, "revenue_deltas"), ["billing_email", "year_month"], sums=["revenue", "lines"])
+
+
 def stream_customer_monthly_revenue(spark: SparkSession, source: str, out_dir: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue per customer and month over distinct lines (latest copy), kept current.
 
     Per micro-batch: the latest copy of each arriving line is compared with the
-    version already applied (looked up among earlier batches, restricted to the
-    batch's ``line_id`` range so Parquet statistics skip unrelated files).  A line
+    version already applied (looked up in the neighbourhood of the arrived ids, so
+    Parquet statistics skip unrelated files).  A line
     that is new or newer adds its total to its cell and, if it replaces an earlier
     version, takes that version's total out of the old cell.  The deltas per cell
     are summed into the revenue table.
     """
     lines = KeyedLedger(spark, os.path.join(out_dir, "lines"), ["line_id"])
-    deltas = KeyedLedger(spark, os.path.join(out_dir, "revenue_deltas"),
-                         ["billing_email", "year_month"])
+    deltas = _revenue_ledger(spark, out_dir)
     stream = _reader(spark, tables.ORDER_LINES_SCHEMA, source, max_files_per_trigger)
 
     def sink(batch: DataFrame, n: int) -> None:
         arrived = tables.latest_lines(batch.select(*REVENUE_LINE_COLUMNS), REVENUE_LINE_COLUMNS)
         arrived = arrived.persist()
         try:
-            bounds = arrived.agg(F.min("line_id"), F.max("line_id")).first()
-            if bounds[0] is None:
+            near = near_keys(arrived, "line_id")
+            if near is None:
                 return
-            hist = lines.history(before=n)
-            if hist is not None:
-                hist = hist.filter(F.col("line_id").between(bounds[0], bounds[1]))
-                earlier = (hist.join(arrived.select("line_id"), "line_id", "left_semi")
-                           .groupBy("line_id")
-                           .agg(F.max_by(F.struct(*REVENUE_LINE_COLUMNS[1:]), BATCH).alias("_p"))
-                           .select("line_id", *[F.col("_p")[c].alias(f"p_{c}")
-                                                for c in REVENUE_LINE_COLUMNS[1:]]))
-                joined = arrived.join(earlier, "line_id", "left")
-                changed = joined.filter(F.col("p_loaded_at").isNull()
-                                        | (F.col("loaded_at") > F.col("p_loaded_at")))
-            else:
-                changed = arrived
-                for c in REVENUE_LINE_COLUMNS[1:]:
-                    changed = changed.withColumn(f"p_{c}", F.lit(None).cast(
-                        dict((f.name, f.dataType) for f in tables.ORDER_LINES_SCHEMA.fields)[c]))
+            before = lines.current(before=n, only=near)
+            if before is None:
+                before = arrived.limit(0)
+            earlier = before.select("line_id", *[F.col(c).alias(f"p_{c}") for c in REVENUE_LINE_COLUMNS[1:]])
+            changed = arrived.join(earlier, "line_id", "left").filter(
+                F.col("p_loaded_at").isNull() | (F.col("loaded_at") > F.col("p_loaded_at")))
             changed = changed.persist()
             lines.write(changed.select(*REVENUE_LINE_COLUMNS), n)
             ok_new, email_new, month_new = _cell()
@@ -158,13 +151,10 @@ def stream_customer_monthly_revenue(spark: SparkSession, source: str, out_dir: s
 
 
 def current_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    hist = KeyedLedger(spark, os.path.join(out_dir, "revenue_deltas"),
-                       ["billing_email", "year_month"]).history()
-    if hist is None:
+    cells = _revenue_ledger(spark, out_dir).current()
+    if cells is None:
         return spark.createDataFrame([], "billing_email string, year_month string, revenue decimal(28,2)")
-    return (hist.groupBy("billing_email", "year_month")
-            .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
-            .filter(F.col("lines") > 0)
+    return (cells.filter(F.col("lines") > 0)
             .select("billing_email", "year_month", F.col("revenue").cast("decimal(28,2)").alias("revenue")))
 
 
@@ -245,7 +235,7 @@ def stream_cohort_matrix(spark: SparkSession, source: str, out_dir: str,
     late so moves the customer to the earlier cohort.
     """
     customers = KeyedLedger(spark, os.path.join(out_dir, "customers"), ["billing_email"])
-    cells = KeyedLedger(spark, os.path.join(out_dir, "cell_deltas"), ["cohort", "month_offset"])
+    cells = KeyedLedger(spark, os.path.join(out_dir, "cell_deltas"), ["cohort", "month_offset"], sums=["customers"])
     stream = _reader(spark, tables.ORDER_HEADERS_SCHEMA, source, max_files_per_trigger)
 
     def sink(batch: DataFrame, n: int) -> None:
@@ -276,8 +266,7 @@ def stream_cohort_matrix(spark: SparkSession, source: str, out_dir: str,
             merged.unpersist()
 
     _start(stream.select("billing_email", "date_created"), out_dir, sink, mode="append")
-    hist = cells.history()
-    if hist is None:
+    counts = cells.current()
+    if counts is None:
         return spark.createDataFrame([], "cohort_month string, month_offset int, customers bigint")
-    counts = hist.groupBy("cohort", "month_offset").agg(F.sum("customers").alias("customers"))
     return cohort_grid(counts).select("cohort_month", "month_offset", "customers")

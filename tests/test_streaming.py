@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopvalue.operators import clv, cohorts, metrics, quality
 from shopvalue.sources import loaders, tables
 from shopvalue.streaming import jobs
+from shopvalue.streaming.ledger import FOLDED_BATCHES, KeyedLedger, near_keys
 from tests.compare import rows_equal, spark_rows
 from tests.conftest import data_root
 
@@ -135,3 +136,27 @@ def test_cohort_stream_moves_customer_on_an_earlier_late_order(spark):
             os.rename(os.path.join(folder, "b", f), os.path.join(folder, "a", "late-" + f))
     got = {(r[0], r[1]): r[2] for r in spark_rows(jobs.stream_cohort_matrix(spark, os.path.join(folder, "a"), out))}
     assert got == {("2024-01", 0): 1, ("2024-01", 1): 0, ("2024-01", 2): 1}
+
+
+def test_a_long_stream_is_read_from_few_folders(spark):
+    """A hundred batches, one of them written twice as after a failure."""
+    folder = tempfile.mkdtemp(prefix="ledger-")
+    newest = KeyedLedger(spark, os.path.join(folder, "newest"), ["id"])
+    sums = KeyedLedger(spark, os.path.join(folder, "sums"), ["id"], sums=["n"])
+    for number in [*range(42), *range(41, 100)]:
+        batch = spark.createDataFrame([(number % 7, number), (100 + number, number)], "id int, n long").coalesce(1)
+        if number % 9 == 0:
+            assert number == 0 or {r.id: r.n for r in newest.current(before=number).collect()}[100 + number - 1] == number - 1
+        newest.write(batch, number)
+        if number < 30:
+            sums.write(batch, number)
+    assert {r.id: r.n for r in newest.current().collect()} == {**{100 + n: n for n in range(100)}, **{n % 7: n for n in range(100)}}
+    assert {r.id: r.n for r in sums.current().filter("id < 7").collect()} == {k: sum(range(k, 30, 7)) for k in range(7)}
+    assert max(len(ledger.folders(before)) for ledger in (newest, sums) for before in (None, 40, 41, 99)) <= FOLDED_BATCHES + 2
+
+
+def test_a_late_key_adds_only_its_neighbourhood(spark):
+    arrived = spark.createDataFrame([(5,), *((i,) for i in range(10_000, 10_050))], "id long")
+    kept = spark.range(20_000).filter(near_keys(arrived, "id"))
+    assert {r.id for r in kept.collect()} == {5, *range(10_000, 10_050)}
+    assert near_keys(arrived.limit(0), "id") is None
