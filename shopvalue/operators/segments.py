@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopvalue.functions.columns import safe_divide
 from shopvalue.operators.products import fit_standardizer, standardized_exprs
 
 CUSTOMER = "billing_email"
@@ -142,7 +143,7 @@ def kmeans_segments(df: DataFrame, cols: list[str], k: int = 4, seed: int = 123,
 
 def kmeans_elbow(df: DataFrame, cols: list[str], ks=range(1, 11), seed: int = 333,
                  key: str = CUSTOMER, parallelism: int = 10) -> DataFrame:
-    """Within-cluster sum of squares per k on the unscaled columns, as ``(k, sse)``.
+    """Centres and within-cluster sum of squares per k on the columns as they are: ``(k, centres, sse)``.
 
     For k = 1 the cost is the total sum of squares about the column means, computed
     exactly as n x the sum of population variances.  The fits for different k are
@@ -155,20 +156,39 @@ def kmeans_elbow(df: DataFrame, cols: list[str], ks=range(1, 11), seed: int = 33
     raw = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
     vectors = placed_vectors(raw, cols, key)
 
-    def cost(k: int) -> tuple[int, float]:
+    def fit(k: int) -> tuple[int, list[list[float]], float]:
         if k == 1:
-            row = vectors.agg(F.count("*").alias("n"),
-                              *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-            return 1, float(row["n"] * sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))
-        return int(k), float(fit_kmeans_vectors(vectors, cols, k, seed)[1])
+            row = vectors.agg(F.count("*").alias("n"), F.array(*map(F.avg, cols)).alias("means"),
+                              F.array(*map(F.var_pop, cols)).alias("variances")).first()
+            return 1, [[m or 0.0 for m in row.means]], float(row.n * sum(v or 0.0 for v in row.variances))
+        centres, cost = fit_kmeans_vectors(vectors, cols, k, seed)
+        return int(k), centres, float(cost)
 
     try:
         vectors.count()
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            out = list(pool.map(cost, list(ks)))
+            out = list(pool.map(fit, list(ks)))
     finally:
         vectors.unpersist()
-    return spark.createDataFrame(out, "k int, sse double")
+    return spark.createDataFrame(out, "k int, centres array<array<double>>, sse double")
+
+
+def segment_values(matrix: DataFrame, cols: list[str], monthly: DataFrame, lifespans: DataFrame, k: int = 4, seed: int = 123) -> DataFrame:
+    """Segments of customers by ``cols``, with the mean monthly spend, the lifespan and the value of their customers.
+
+    ``monthly`` holds the revenue per customer and month, ``lifespans`` the months from first to
+    last order.  Customers without an address count as one customer of a segment, not in its
+    money.  ``matrix`` is read several times, so pass a table that is already written.
+    """
+    found = kmeans_segments(matrix, cols, k, seed)
+    spend = monthly.groupBy(CUSTOMER).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("months"))
+    centre = F.array(*map(F.avg, standardized_exprs(cols, fit_standardizer(matrix, cols))))
+    return (found.join(spend, CUSTOMER, "left").join(lifespans.filter(F.col(CUSTOMER).isNotNull()), CUSTOMER, "left")
+            .groupBy("segment")
+            .agg(centre.alias("centre"), F.count("*").alias("customers"),
+                 safe_divide(F.sum("revenue"), F.sum("months")).alias("avg_monthly_revenue"),
+                 F.avg("lifespan_months").alias("lifespan_months"))
+            .withColumn("clv", F.col("avg_monthly_revenue") * F.col("lifespan_months")))
 
 
 def segment_profile(df: DataFrame, cols: list[str], segment: str = "segment") -> DataFrame:

@@ -87,7 +87,13 @@ def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1 .. 10 on the raw matrix (seed 333)."""
     m, slugs = _matrix(spark, tables_dir)
-    return segments.kmeans_elbow(m, slugs, ks=range(1, 11), seed=333)
+    return segments.kmeans_elbow(m, slugs, ks=range(1, 11), seed=333).select("k", "sse")
+
+
+def kmeans_elbow_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same on the standardized matrix, which is what the segments are fitted on, with the centres."""
+    m, slugs = _written_matrix(spark, tables_dir)
+    return segments.kmeans_elbow(prod.standardize(m, slugs), sorted(slugs), ks=range(1, 11), seed=333)
 
 
 def kmeans_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

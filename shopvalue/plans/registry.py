@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shopvalue.plans import clv, cohorts, products, forecast, metrics, orders, quality, loads, streams
+from shopvalue.plans import clv, cohorts, growth, products, forecast, metrics, orders, quality, loads, streams
 
 JOBS = {
     "order_lines_with_month": clv.order_lines_with_month,
@@ -46,6 +46,7 @@ JOBS.update({
     "product_monthly_units": products.product_monthly_units,
     "kmeans_segments": products.kmeans_segments,
     "kmeans_elbow": products.kmeans_elbow,
+    "kmeans_elbow_scaled": products.kmeans_elbow_scaled,
     "kmeans_profile": products.kmeans_profile,
 })
 
@@ -97,6 +98,10 @@ JOBS.update({
     "merge_customer_addresses": orders.merge_customer_addresses,
     "products_bought_together": orders.products_bought_together,
     "metric_decile_pairs": orders.metric_decile_pairs,
+    "revenue_bridge": growth.revenue_bridge,
+    "first_product_value": growth.first_product_value,
+    "next_product_offers": growth.next_product_offers,
+    "segment_value_report": growth.segment_value_report,
 })
 
 JOBS.update({

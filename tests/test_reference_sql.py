@@ -37,7 +37,8 @@ ODD_CHECKED = ["customer_monthly_revenue", "basic_clv", "basic_clv_order_grain",
                "merge_order_status", "build_cohort_matrix", "retention_by_year",
                "load_customer_metrics", "upstream_metrics_check", "monthly_order_counts",
                "customer_net_value", "cohort_value_curve", "merge_customer_addresses",
-               "products_bought_together", "metric_decile_pairs", "clv_from_named_tables"]
+               "products_bought_together", "metric_decile_pairs", "clv_from_named_tables",
+               "revenue_bridge", "first_product_value", "next_product_offers"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
