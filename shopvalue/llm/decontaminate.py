@@ -61,7 +61,8 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
         return asked.join(F.broadcast(part), "hash").filter(same).select(
             "id_key", "text_key", start.alias("start"), F.size("window").alias("size"), "item")
 
-    found = reduce(DataFrame.union, map(hits, range(blocks)))
+    # of several blocks, each is done with before the next one is sent to the executors
+    found = hits(0) if blocks == 1 else reduce(DataFrame.union, (checkpointed(hits(block)) for block in range(blocks)))
     covered = F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1)))
     return (found.groupBy("id_key", "text_key")
             .agg(F.collect_set(F.struct("start", "size")).alias("places"), F.collect_set("item").alias("items"))

@@ -150,13 +150,14 @@ def _verified_links(stored: DataFrame, asked: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """``id_col, fp, root`` for every document: its fingerprint and the first member of its group.
 
-    ``root`` is a struct ``(unknown, id, fp)`` whose least value leads the group, so a NULL id
-    leads only where no member has another.
+    ``root`` is a struct ``(unknown, id, fp, text_key)`` whose least value leads the group, so a
+    NULL id leads only where no member has another; ``text_key`` is a hash of the member's text.
     """
     ship_package(docs.sparkSession)
-    hashed = checkpointed(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")))
+    hashed = checkpointed(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp"),
+                                      F.xxhash64(text_col).alias("text_key")))
     first = checkpointed(hashed.groupBy("fp").agg(
-        F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "fp")).alias("first")))
+        F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "fp", "text_key")).alias("first")))
     links = near_links(first.select("fp"))
     one = first.select(F.col("fp").alias("a"), F.col("first").alias("x"))
     other = first.select(F.col("fp").alias("b"), F.col("first").alias("y"))
@@ -169,9 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """The first document of each group of near duplicates, with the columns of ``docs`` as they are."""
     roots = near_duplicates(docs, id_col, text_col, shingle).select("root.*").distinct()
-    key = [F.col("id").isNull().alias("k1"), F.xxhash64("id").alias("k2"), F.col("fp").alias("k3")]
-    packed = (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
-                          fingerprint(F.col(text_col), shingle).alias("fp"))
+    key = [F.col("id").isNull().alias("k1"), F.xxhash64("id").alias("k2"), F.col("text_key").alias("k3")]
+    packed = (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
               .select("row", *key).join(roots.select(*key), ["k1", "k2", "k3"]))
     rank = F.row_number().over(Window.partitionBy("k1", "k2", "k3").orderBy("k1"))  # rows repeated as a whole
     return packed.withColumn("rank", rank).filter("rank = 1").select("row.*")

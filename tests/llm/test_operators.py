@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopvalue.llm import (byte_bpe, decontaminate, licences, personal_data, pieces, quality_rules, resampling, simhash,
+from shopvalue.llm import (byte_bpe, decontaminate, licences, personal_data, pieces, quality_rules, queries, resampling, simhash,
                            token_counts, toxicity, url_filter)
 from shopvalue.llm.licence_templates import MIT_GRANT, TEMPLATES
 
@@ -58,7 +58,9 @@ def test_quality_counts(docs, texts):
     assert kept.columns == docs.columns and kept.count() == sum(not expected(t)[2] for _, t in texts)
 
 
-def test_benchmark_windows_of_all_sizes_are_found(spark, docs, texts):
+@pytest.mark.parametrize("block_rows", [decontaminate.BLOCK_ROWS, 15])
+def test_benchmark_windows_of_all_sizes_are_found(spark, docs, texts, monkeypatch, block_rows):
+    monkeypatch.setattr(decontaminate, "BLOCK_ROWS", block_rows)
     items = [(1, texts[60][1].split("\n")[1]), (2, "A"), (3, None), (4, "!"), (5, " ".join(texts[5][1].split()[2:15]).upper()), (2, "a")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
 
@@ -214,6 +216,14 @@ def test_urls_are_judged_by_deep_segments(spark):
     assert {r.template for r in got} == {"/*/*/*/news/*", "/*/*/*/casino/*"}
 
 
+def test_resampling_takes_documents_with_any_other_columns(spark, tmp_path):
+    """The tables are made up; the documents already have a quality column."""
+    spark.createDataFrame([(i, "sun sea", None, 7) for i in range(6)], "doc_id long, text string, quality int, good int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = queries.select_like_good_documents(spark, str(tmp_path))
+    assert got.count() == 6 and got.filter("selected").count() >= 3
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     pick = random.Random(6)
     say = lambda words: " ".join(pick.choice(words) for _ in range(40))
