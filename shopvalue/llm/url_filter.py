@@ -1,11 +1,12 @@
 """Allows or blocks URLs by rules, and by what the rules say about similar URLs.
 
 URLs that a rule fits are labelled by it.  For the others, each host's paths form a tree of
-templates: a segment with a digit, or one that few URLs share, becomes a wildcard.  The tree is
-as deep as the paths.  A template is judged by its purity, the share of allowed URLs among the
-labelled ones, smoothed by the purity of the same template on all hosts and by that of its
-parent in the tree, so that one with few labels is judged like its parent.  Templates whose
-purity doesn't differ from that on all hosts by more than chance are merged with it.
+templates: a segment with a digit, or one that few URLs of the host have in its place, becomes a
+wildcard.  The tree is as deep as the paths, and deep paths take no more passes than short ones.
+Branches of one parent whose purity, the share of allowed URLs among the labelled ones, differs
+from the parent's by no more than chance are merged.  A template's purity is smoothed by that of
+the same template on all hosts and by that of its parent in the tree, so that one with few
+labels is judged like its parent; it gives way to that on all hosts if it differs by chance only.
 
 Defined results: a NULL URL and one without ``://`` have an empty host and path and are judged
 like the URLs of one host; repeated rows are judged alike; without labels all is allowed; an
@@ -14,8 +15,6 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import checkpointed
@@ -39,27 +38,36 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
     return rule, verdict
 
 
-def path_templates(urls: DataFrame, support: int) -> DataFrame:
-    """``host, shape, template``: the template of each shape of path (``shape``: segments, digits made wildcards).
+def path_templates(shapes: DataFrame, support: int) -> DataFrame:
+    """``host, key, template`` of each shape of path; ``shapes`` has ``host, key, shape, n``.
 
-    A branch is split by its next segment while it holds ``support`` URLs; with fewer, no further
-    segment can be common and all are wildcards.
+    A segment keeps its name if at least ``support`` URLs of the host have it in the same place.
     """
-    rows = urls.groupBy("host", "shape").agg(F.count("*").alias("n")).withColumn("template", F.lit(""))
-    done, level = [], 0
-    while not done or not rows.isEmpty():
-        large = rows.groupBy("host", "template").agg(F.sum("n").alias("total")).filter(F.col("total") >= support)
-        rows = rows.join(large, ["host", "template"], "left").withColumn("split", F.col("total").isNotNull() & (F.size("shape") > level))
-        rows = rows.drop("total").withColumn("segment", F.when(F.col("split"), F.get("shape", F.lit(level))))
-        common = (rows.filter("split").groupBy("host", "template", "segment").agg(F.sum("n").alias("total"))
-                  .filter(F.col("total") >= support).drop("total").withColumn("common", F.lit(True)))
-        step = F.when(~F.col("split"), F.repeat(F.lit("/*"), F.size("shape") - level)).when(
-            F.col("common"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = checkpointed(rows.join(common, ["host", "template", "segment"], "left").select(
-            "host", "shape", "n", "split", F.concat("template", step).alias("template")))
-        done.append(rows.filter("not split").select("host", "shape", "template"))
-        rows, level = rows.filter("split").drop("split"), level + 1
-    return reduce(DataFrame.unionAll, done)
+    place = ["host", "level", "segment"]
+    segments = shapes.select("host", "key", "n", F.posexplode("shape").alias("level", "segment"))
+    common = segments.groupBy(*place).agg(F.sum("n").alias("total")).filter(F.col("total") >= support)
+    name = F.when(F.col("total").isNotNull(), F.col("segment")).otherwise("*")
+    named = segments.join(common, place, "left").groupBy("host", "key").agg(
+        F.sort_array(F.collect_list(F.struct("level", name.alias("name")))).alias("names"))
+    template = F.array_join(F.concat(F.array(F.lit("")), F.coalesce("names.name", F.array())), "/")
+    return shapes.select("host", "key").join(named, ["host", "key"], "left").select("host", "key", template.alias("template"))
+
+
+def _differs_by_chance(allowed: Column, labelled: Column, share: Column) -> Column:
+    """Whether ``allowed`` of ``labelled`` URLs are within two standard errors of ``share``."""
+    number = F.greatest(labelled, F.lit(1))
+    return (labelled == 0) | (F.abs(allowed / number - share) <= 2 * F.sqrt(share * (1 - share) / number))
+
+
+def merge_siblings(nodes: DataFrame) -> DataFrame:
+    """``host, node, allowed, labelled``, where branches of one parent that differ by chance have their common counts."""
+    above = nodes.select("host", F.col("node").alias("parent"), (F.col("allowed") / F.nullif("labelled", F.lit(0))).alias("share"))
+    children = nodes.filter("node <> ''").withColumn("parent", F.regexp_replace("node", "/[^/]*$", ""))
+    alike = children.join(above, ["host", "parent"]).filter(_differs_by_chance(F.col("allowed"), F.col("labelled"), F.col("share")))
+    together = alike.groupBy("host", "parent").agg(F.sum("allowed").alias("common_allowed"), F.sum("labelled").alias("common_labelled"))
+    merged = alike.select("host", "node", "parent").join(together, ["host", "parent"]).drop("parent")
+    return nodes.join(merged, ["host", "node"], "left").select(
+        "host", "node", *(F.coalesce(f"common_{c}", c).alias(c) for c in ("allowed", "labelled")))
 
 
 def template_purity(own: DataFrame, weight: float) -> DataFrame:
@@ -72,14 +80,13 @@ def template_purity(own: DataFrame, weight: float) -> DataFrame:
     nodes = checkpointed(branches.groupBy("host", "node").agg(*sums))
     wide = checkpointed(nodes.groupBy("node").agg(*(F.sum(c).alias(f"all_{c}") for c in ("allowed", "labelled"))))
     counts = ["level", "allowed", "labelled", "all_allowed", "all_labelled"]
-    known = branches.drop("allowed", "labelled").join(nodes, ["host", "node"]).join(broadcast_if_small(wide), "node")
+    known = branches.drop("allowed", "labelled").join(merge_siblings(nodes), ["host", "node"]).join(broadcast_if_small(wide), "node")
     lines = known.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct(*counts))).alias("line"))
 
     def below(parent: Column, n: Column) -> Column:
         everywhere = (n["all_allowed"] + weight * parent) / (n["all_labelled"] + weight)
-        labelled = F.greatest(n["labelled"], F.lit(1))
-        alike = (n["labelled"] == 0) | (F.abs(n["allowed"] / labelled - everywhere) <= 2 * F.sqrt(everywhere * (1 - everywhere) / labelled))
-        return F.when(alike, everywhere).otherwise((n["allowed"] + weight * everywhere) / (n["labelled"] + weight))
+        return F.when(_differs_by_chance(n["allowed"], n["labelled"], everywhere), everywhere).otherwise(
+            (n["allowed"] + weight * everywhere) / (n["labelled"] + weight))
     root = F.col("line")[0]
     overall = F.when(root["all_labelled"] > 0, root["all_allowed"] / root["all_labelled"]).otherwise(1.0)
     return lines.select("host", "template", F.aggregate("line", overall, below).alias("purity"))
@@ -97,13 +104,14 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     urls = checkpointed(urls.select("*", rule.alias("rule"), verdict.alias("decided"), F.transform(
-        segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)).alias("shape")))
+        segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)).alias("shape")).withColumn("key", F.md5(F.array_join("shape", "/"))))
     allowed = F.count_if(F.col("decided") == "allow").alias("allowed")
     labelled = F.count("decided").alias("labelled")
-    shapes = urls.groupBy("host", "shape").agg(allowed, labelled).join(path_templates(urls, support), ["host", "shape"])
+    counted = checkpointed(urls.groupBy("host", "key").agg(F.any_value("shape").alias("shape"), F.count("*").alias("n"), allowed, labelled))
+    shapes = checkpointed(counted.drop("shape").join(path_templates(counted, support), ["host", "key"]))
     own = checkpointed(shapes.groupBy("host", "template").agg(F.sum("allowed").alias("allowed"), F.sum("labelled").alias("labelled")))
     purity = template_purity(own, weight)
-    judged = shapes.select("host", "shape", "template").join(purity, ["host", "template"])
+    judged = shapes.select("host", "key", "template").join(purity, ["host", "template"])
     method = F.when(F.col("purity") >= least_purity, "allow").otherwise("block")
-    return urls.join(judged, ["host", "shape"]).select(
+    return urls.join(judged, ["host", "key"]).select(
         id_col, "host", "path", "rule", F.coalesce("decided", method).alias("verdict"), "template", "purity")
