@@ -59,6 +59,11 @@ def _words_of(text: Column, separator: str) -> Column:
         before[i].cast("int").alias("start"), (before[i] + size - 1).cast("int").alias("end")))))
 
 
+def _packed(start: Column, end: Column) -> Column:
+    """A passage as one number, as many numbers are told apart much faster than many structs."""
+    return F.shiftleft(start.cast("long"), 32) + F.greatest(end, F.lit(0))
+
+
 def matching_passages(pairs: Column, held: Column, parts: Column, templates: Column, least: float) -> Column:
     """``agree, licence, start, end, dice`` of each passage at least ``least`` similar to a template.
 
@@ -72,12 +77,16 @@ def matching_passages(pairs: Column, held: Column, parts: Column, templates: Col
         size = F.size(template["pairs"])
         anchored = F.filter(F.transform(pairs, lambda p, i: F.struct(
             i.alias("at"), F.array_position(template["anchors"], p).cast("int").alias("anchor"))), lambda a: a["anchor"] > 0)
-        begins = F.array_distinct(F.transform(anchored, lambda a: a["at"] - F.get(template["offsets"], a["anchor"] - 1)))
+        begins = F.array_sort(F.array_distinct(F.transform(anchored, lambda a: a["at"] - F.get(template["offsets"], a["anchor"] - 1))))
         # Words put in or left out move the later anchors, so a passage may end where another anchor says.
-        places = let(begins, lambda all_begins: F.flatten(F.transform(all_begins, lambda b: F.transform(
-            F.filter(all_begins, lambda e: F.abs(e - b) <= template["length"] / 2), lambda e: F.struct(
-                F.greatest(b, F.lit(0)).alias("start"), F.least(e + template["length"], F.size(pairs)).alias("end"))))))
-        fitting = F.filter(F.array_distinct(F.concat(places, parts)), lambda s: s["end"] - s["start"] >= share * size)
+        # They are whole numbers in order, so those within some distance are no more entries away.
+        reach = F.floor(template["length"] / 2).cast("int")
+        places = let(begins, lambda all_begins: F.flatten(F.transform(all_begins, lambda b, i: F.transform(
+            F.filter(F.slice(all_begins, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1), lambda e: F.abs(e - b) <= reach),
+            lambda e: _packed(F.greatest(b, F.lit(0)), F.least(e + template["length"], F.size(pairs)))))))
+        spans = F.transform(F.array_distinct(F.concat(places, F.transform(parts, lambda s: _packed(s["start"], s["end"])))), lambda s: F.struct(
+            F.shiftright(s, 32).cast("int").alias("start"), s.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end")))
+        fitting = F.filter(spans, lambda s: s["end"] - s["start"] >= share * size)
 
         def scored(span: Column) -> Column:
             window = F.slice(pairs, span["start"] + 1, span["end"] - span["start"])
