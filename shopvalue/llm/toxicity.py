@@ -111,7 +111,8 @@ def fit(labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel | None:
     trees = GBTClassifier(maxIter=20, maxDepth=4, seed=5).fit(rows.filter("part > 0"))
     held = rows.filter("part = 0") if rows.filter("part = 0").head(1) else rows
     scored = trees.transform(held).select("label", vector_to_array("probability")[1].alias("raw"))
-    return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw").fit(scored))
+    alike = scored.groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("texts"))  # many share a score
+    return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw", weightCol="texts").fit(alike))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
