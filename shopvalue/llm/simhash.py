@@ -38,6 +38,9 @@ from ..session import checkpointed, ship_package
 from .components import connected_components
 
 MAX_DISTANCE = 3
+#: Fingerprints under one key from which shared neighbours link them at less cost.  A fingerprint has
+#: 2,146 neighbours and meets those under 108 keys, and a shuffled row costs about ten compared pairs.
+CROWDED = 200
 #: Lowest bit and width of the segments; a shorter one is a 23-bit word whose other bits are zero.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
 #: Generator polynomial of the binary Golay code, x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
@@ -121,7 +124,7 @@ def _ball(batches: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.DataFrame
             yield pd.DataFrame({"word": (part[:, None] ^ masks).ravel(), "fp": np.repeat(part, len(masks))})
 
 
-def near_links(prints: DataFrame, crowded: int = 4096) -> DataFrame:
+def near_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints (distinct, column ``fp``) at most three bits apart.
 
     ``crowded`` is the number of fingerprints stored under one key beyond which they are
