@@ -2,7 +2,9 @@
 
 Benchmark texts are normalised to lower-case words and cut into windows of consecutive
 words.  The hashes of these windows are broadcast; every window of every training document
-is looked up among them, and a hit counts only if the words themselves are equal.
+is looked up among them, and a hit counts only if the words themselves are equal.  With more
+windows than can be broadcast, the hashes of both sides are shuffled instead, and only documents
+with an equal hash are read again to compare words.
 
 Defined results: NULL and empty texts have no words and are never hit; a benchmark text
 shorter than a window is one window as a whole; repeated rows are judged alike; an empty
@@ -11,8 +13,6 @@ table on either side gives no hits.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import checkpointed
@@ -20,8 +20,8 @@ from .text import ASCII_SEPARATORS, ascii_lower, broadcast_if_small, count_words
 
 #: Consecutive words that must agree.
 WINDOW = 10
-#: Windows broadcast at a time, some 200 bytes each; larger benchmarks are looked up block by block.
-BLOCK_ROWS = 500_000
+#: Windows that are broadcast at most, some 200 bytes each; those of larger benchmarks are joined by shuffling.
+BROADCAST_ROWS = 500_000
 
 
 def normalised(text: Column) -> Column:
@@ -47,22 +47,21 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
     """
     table = checkpointed(benchmark_windows(benchmark, item_col, benchmark_text_col, size))
     sizes = sorted(r[0] for r in table.select(F.size("window")).distinct().collect())  # at most ``size`` values
-    blocks = max(1, -(-table.count() // BLOCK_ROWS))
     lookups = let(F.col("words"), lambda words: F.concat(*(window_hashes(words, n) for n in sizes or [size])))
     # an empty string before or after the words does no harm: no window holds one
     words = F.split(normalised(F.col(text_col)), ASCII_SEPARATORS)
-    asked = (docs.select(*row_keys(F.col(id_col), F.col(text_col)), words.alias("words"))
-             .select("*", F.posexplode(lookups).alias("at", "hash")))
+    keys = ["id_key", "text_key"]
+    worded = docs.select(*row_keys(F.col(id_col), F.col(text_col)), words.alias("words"))
+    asked = worded.select("*", F.posexplode(lookups).alias("at", "hash"))
+    if table.count() <= BROADCAST_ROWS:
+        candidates = asked.join(F.broadcast(table), "hash")
+    else:
+        alike = asked.select(*keys, "at", "hash").join(table, "hash").groupBy(*keys).agg(
+            F.collect_set(F.struct("at", "window", "item")).alias("alike"))
+        candidates = worded.join(alike, keys).select(*keys, "words", F.inline("alike"))
     start = F.pmod("at", F.size("words")) + 1  # one run over the words for each size
-
-    def hits(block: int) -> DataFrame:
-        part = table.filter(F.pmod("hash", F.lit(blocks)) == block)
-        same = F.slice("words", start, F.size("window")) == F.col("window")
-        return asked.join(F.broadcast(part), "hash").filter(same).select(
-            "id_key", "text_key", start.alias("start"), F.size("window").alias("size"), "item")
-
-    # of several blocks, each is done with before the next one is sent to the executors
-    found = hits(0) if blocks == 1 else reduce(DataFrame.union, (checkpointed(hits(block)) for block in range(blocks)))
+    found = candidates.filter(F.slice("words", start, F.size("window")) == F.col("window")).select(
+        *keys, start.alias("start"), F.size("window").alias("size"), "item")
     covered = F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1)))
     return (found.groupBy("id_key", "text_key")
             .agg(F.collect_set(F.struct("start", "size")).alias("places"), F.collect_set("item").alias("items"))
