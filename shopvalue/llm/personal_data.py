@@ -7,7 +7,9 @@ counts is the one from which held-out spans reach the wanted precision.  Spans t
 plain one have no part in that, as the score doesn't decide about them.
 
 The trees learn from spans whose nature is known: those of a plain kind, and long codes that
-are assigned to a key, token, secret or password.  All texts are searched for them, and spans
+are assigned to a key, token, secret or password.  No feature says whether a code is assigned, so
+the trees judge it by its characters and the words before it, and also find secrets that are
+mentioned in other ways.  All texts are searched for them, and spans
 with the same features are counted together; of each nature and kind the trees are fitted on
 about ``max_rows`` of these counts at most.  They become column expressions, so that texts are searched
 where they lie.
@@ -44,7 +46,7 @@ CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+",
 }
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-FEATURES = ("length", "digits", "letters", "separators", "grouped", "assigned", "named_secret", "named_contact", "luhn")
+FEATURES = ("length", "digits", "letters", "separators", "grouped", "named_secret", "named_contact", "luhn")
 
 
 def running_totals(lengths: Column, block: int = 256) -> Column:
@@ -97,8 +99,7 @@ def _features(span: Column) -> list[Column]:
     value, before = span["value"], span["before"]
     number = F.regexp_replace(value, "[^0-9]", "")
     digits, letters = F.length(number), F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
-    flags = (~value.rlike(r"^[0-9]+$"), before.rlike(r"[=:]\s*[\"']?$"),
-             before.rlike(r"(?i)key|token|secret|passw|auth"), before.rlike(r"(?i)tel|phone|call|fax|mobil|card|account"),
+    flags = (~value.rlike(r"^[0-9]+$"), before.rlike(r"(?i)key|token|secret|passw|auth"), before.rlike(r"(?i)tel|phone|call|fax|mobil|card|account"),
              F.when(digits.between(12, 19), passes_luhn(number)).otherwise(False))
     return [c.cast("double") for c in (F.length(value), digits, letters, F.length(value) - digits - letters, *flags)]
 

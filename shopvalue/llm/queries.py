@@ -92,7 +92,8 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("places", lambda s: s["rank"] <= len(kinds))
     count = lambda kind: F.size(F.filter("places", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", places.alias("places")).select(
-        "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("places").alias("spans"))
+        "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("places").alias("spans"),
+        F.size("places").cast("long").alias("n_spans"))
 
 
 def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
