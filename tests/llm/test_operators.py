@@ -58,9 +58,9 @@ def test_quality_counts(docs, texts):
     assert kept.columns == docs.columns and kept.count() == sum(not expected(t)[2] for _, t in texts)
 
 
-@pytest.mark.parametrize("block_rows", [decontaminate.BLOCK_ROWS, 15])
-def test_benchmark_windows_of_all_sizes_are_found(spark, docs, texts, monkeypatch, block_rows):
-    monkeypatch.setattr(decontaminate, "BLOCK_ROWS", block_rows)
+@pytest.mark.parametrize("broadcast_rows", [decontaminate.BROADCAST_ROWS, 15])
+def test_benchmark_windows_of_all_sizes_are_found(spark, docs, texts, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
     items = [(1, texts[60][1].split("\n")[1]), (2, "A"), (3, None), (4, "!"), (5, " ".join(texts[5][1].split()[2:15]).upper()), (2, "a")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
 
@@ -155,6 +155,19 @@ def test_rare_secrets_are_learnt_from(spark):
     assert {r.doc_id for r in found if any(s.kind == "secret" for s in r.spans)} == set(range(0, 4000, 100))
 
 
+def test_secrets_that_no_label_names_are_found(spark):
+    """Keys and long words are made up for the test; only those after an equals sign are learnt from."""
+    pick = random.Random(11)
+    code = lambda: "".join(pick.choice("abcdefGHIJK0123456789") for _ in range(28)) + "a1"
+    word = lambda: "".join(pick.choice("abcdefghijk") for _ in range(30))
+    rows = [(i, f"{word()} from m{i}@example.org, " + ("token = " if i % 2 else "the token is ") + code()) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    selector = personal_data.fit_selector(docs.filter("doc_id % 2 = 1"))
+    found = docs.select(personal_data.find_spans(F.col("text"), selector).alias("spans")).collect()
+    kinds = Counter(tuple(s.kind for s in r.spans) for r in found)
+    assert kinds["email", "secret"] >= 392 and kinds["email", "secret"] + kinds["email",] == 400  # recall 0.98, nothing else taken
+
+
 def test_trees_as_expressions_score_like_the_model(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.linalg import Vectors
@@ -216,6 +229,23 @@ def test_urls_are_judged_by_deep_segments(spark):
     assert {r.template for r in got} == {"/*/*/*/news/*", "/*/*/*/casino/*"}
 
 
+def test_branches_that_differ_by_chance_are_judged_together(spark):
+    """All branches are blocked half of the time but one, which is allowed; ``new`` has no label."""
+    rules = [("block", f"a.org/{part}/x") for part in ("red", "blue", "green")] + [("allow", "a.org/good/x")]
+    urls = [f"http://a.org/{part}/{'x' if i % 2 else 'y'}/{i}" for part in ("red", "blue", "green", "good") for i in range(60)]
+    urls += [f"http://a.org/new/{'abcdefgh'[i % 8]}" for i in range(40)] + ["http://trap.org" + "/deep" * 300] * 20
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()
+    verdicts = {(r.host, r.path.split("/")[1], r.verdict) for r in got if r.rule is None and r.host == "a.org"}
+    assert {v for v in verdicts if v[1] != "new"} == {("a.org", p, "allow" if p == "good" else "block") for p in ("red", "blue", "green", "good")}
+    assert {r.template for r in got if r.host == "trap.org"} == {"/deep" * 300}
+
+
+def test_texts_with_very_many_notices(spark):
+    text = "\n\n".join([MIT_GRANT, "Licensed under CC BY 4.0."] * 1500)
+    got = licences.find_licences(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert got.licences == ["CC-BY-4.0", "MIT"] and got.dice == 1.0
+
+
 def test_resampling_takes_documents_with_any_other_columns(spark, tmp_path):
     """The tables are made up; the documents already have a quality column."""
     spark.createDataFrame([(i, "sun sea", None, 7) for i in range(6)], "doc_id long, text string, quality int, good int").write.parquet(f"{tmp_path}/documents.parquet")
