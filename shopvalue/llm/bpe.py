@@ -25,7 +25,9 @@ class PrefixTokens:
         for number, token in enumerate(tokens):
             self.automaton.add_word(token, (number, len(token)))
         self.automaton.make_automaton()
-        self.apart: dict[int, bool] = {}
+        #: For each token, and for the start, whether it stays apart from the tokens that may follow.
+        self.apart: list[dict[int, bool]] = [{} for _ in range(self.start + 1)]
+        self.remembered = 0
         self.borders: dict[int, tuple[list, list, bool]] = {}
 
     def _borders(self, token: int) -> tuple[list, list, bool]:
@@ -61,9 +63,12 @@ class PrefixTokens:
         return parts
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        if len(self.apart) >= REMEMBERED:
-            self.apart.clear()
-        self.apart[left << 32 | right] = found = self._no_merge_across(left, right)
+        if self.remembered >= REMEMBERED:
+            for known in self.apart:
+                known.clear()
+            self.remembered = 0
+        self.apart[left][right] = found = self._no_merge_across(left, right)
+        self.remembered += 1
         return found
 
     def _no_merge_across(self, left: int, right: int) -> bool:
@@ -103,7 +108,7 @@ class PrefixTokens:
         for end, (token, size) in self.automaton.iter(text):
             if end != done:
                 before = last[end + 1 - size]
-                found = apart.get(before << 32 | token)
+                found = apart[before].get(token)
                 if self._stay_apart(before, token) if found is None else found:
                     last[end + 1], done = token, end
         return last

@@ -17,6 +17,7 @@ columns besides the id and the text, whatever their names, are left out.
 
 from __future__ import annotations
 
+import gc
 import re
 from functools import lru_cache
 from itertools import groupby
@@ -43,9 +44,10 @@ class Segmenter:
         self.alphabet = {c for piece in scores for c in piece}
         self.pieces = [*scores, *(self.alphabet - scores.keys())]
         self.merging = PrefixTokens(self.pieces, lambda a, b: -scores[a + b] if a + b in scores else None) if merges else None
+        self.lengths = [*map(len, self.pieces)]
         self.automaton = ahocorasick.Automaton()
-        for piece in [] if merges else self.pieces:
-            self.automaton.add_word(piece, (piece, scores.get(piece, min(scores.values()) - 10)))
+        for number, piece in enumerate([] if merges else self.pieces):
+            self.automaton.add_word(piece, (number, len(piece), scores.get(piece, min(scores.values()) - 10)))
         self.automaton.make_automaton()
 
     def segment(self, text: str) -> list[str]:
@@ -56,20 +58,25 @@ class Segmenter:
         return [p for known, run in runs for p in (self._segment("".join(run)) if known else run)]
 
     def _segment(self, text: str) -> list[str]:
-        last = [self.pieces[i] for i in self.merging.last_tokens(text)[1:]] if self.merging else self._best_last(text)
-        pieces, end = [], len(text)
+        return [self.pieces[i] for i in self.numbers(text)]
+
+    def numbers(self, text: str) -> list[int]:
+        """The places in ``self.pieces`` of the pieces of ``text``, which holds no character outside the alphabet."""
+        last, lengths = self.merging.last_tokens(text) if self.merging else self._best_last(text), self.lengths
+        found, end = [], len(text)
         while end:
-            pieces.append(last[end - 1])
-            end -= len(last[end - 1])
-        return pieces[::-1]
-
-    def _best_last(self, text: str) -> list[str]:
-        """The last piece of each prefix's segmentation with the best sum of scores."""
-        last, best = [""] * len(text), [0.0] + [float("-inf")] * len(text)
-        for end, (piece, score) in self.automaton.iter(text):
-            total = best[end + 1 - len(piece)] + score
+            found.append(last[end])
+            end -= lengths[last[end]]
+        found.reverse()
+        return found
+
+    def _best_last(self, text: str) -> list[int]:
+        """The last piece's number for each prefix's segmentation with the best sum of scores."""
+        last, best = [0] * (len(text) + 1), [0.0] + [float("-inf")] * len(text)
+        for end, (number, length, score) in self.automaton.iter(text):
+            total = best[end + 1 - length] + score
             if total > best[end + 1]:
-                best[end + 1], last[end] = total, piece
+                best[end + 1], last[end + 1] = total, number
         return last
 
 
@@ -89,12 +96,26 @@ class Codec:
         self.raw = [p.replace(SPACE, " ").encode() for p in pieces]
         for byte, i in enumerate(self.bytes):
             self.raw[i] = bytes([byte])
+        #: The ids of each of the segmenter's pieces as bytes; a piece without an id is spelt in byte pieces.
+        self.packed = [np.array([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()], np.int32).tobytes()
+                       for p in self.segmenter.pieces] if self.bytes else None
         inner = re.compile(f"[^{SPACE}]{SPACE}")
         # no piece spans the start of a word in most models: then each word is segmented on its own
         self.words = re.compile(".+" if any(map(inner.search, scores)) else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.S).findall
         self.known = KnownWords()
 
     def _word(self, word: str) -> bytes:
+        if self.packed and self.segmenter.alphabet.issuperset(word):
+            packed = self.packed
+            out = b"".join([packed[number] for number in self.segmenter.numbers(word)])
+        else:
+            out = self._spelt(word)
+        if len(word) < 100:
+            self.known.remember(word, out)
+        return out
+
+    def _spelt(self, word: str) -> bytes:
+        """The ids of a word that may hold characters without a piece."""
         found = []
         for piece in self.segmenter.segment(word):
             if piece in self.ids:
@@ -103,10 +124,7 @@ class Codec:
                 found += [self.bytes[b] for b in piece.encode()]
             elif not found or found[-1] != self.library.unk_id():
                 found.append(self.library.unk_id())
-        out = np.array(found, np.int32).tobytes()
-        if len(word) < 100:
-            self.known.remember(word, out)
-        return out
+        return np.array(found, np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The piece ids of ``text``, 32 bits each."""
@@ -123,7 +141,9 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def _codec(model: bytes) -> Codec:
-    return Codec(model)
+    codec = Codec(model)
+    gc.freeze()  # the tables stay, so the garbage collector needn't visit them again and again
+    return codec
 
 
 def _broadcast_model(docs: DataFrame, model_file: str):
