@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shopvalue.functions.columns import month_index, safe_divide, year_month
 from shopvalue.operators.cohorts import build_cohort_matrix, retention_overall
 from shopvalue.operators.scalars import combine_rows
+from shopvalue.session import checkpointed
 
 CUSTOMER = "billing_email"
 
@@ -184,20 +185,31 @@ def monthly_shop_revenue(orders: DataFrame) -> DataFrame:
                  F.count_if(F.col("is_subscription")).alias("subscription_orders")))
 
 
-def monthly_order_counts(lines: DataFrame) -> DataFrame:
-    """Distinct orders per customer and month, 0 for every month present without one.
+def _orders_per_month(lines: DataFrame, months: list[str] | None) -> tuple[DataFrame, list[str]]:
+    """Distinct orders per customer and month, and the months: those given, else all present.
 
-    Each customer's months are first folded into one map (it has at most as many
-    entries as the table has months); the month list, also bounded by the time
-    span, is collected like pivot values and every customer's row is expanded over
-    it, so no join of customers with months is needed.
+    The months present are bounded by the table's time span.  To list them the counts are
+    written first, so the lines behind them are read once.
     """
-    keyed = _keyed_lines(lines).withColumn("year_month", year_month("date_created"))
-    per_month = (keyed.groupBy(CUSTOMER, "year_month")
+    per_month = (with_year_month(_keyed_lines(lines)).groupBy(CUSTOMER, "year_month")
                  .agg(F.count_distinct("order_id").alias("orders")))
-    months = [r[0] for r in per_month.select("year_month").distinct().orderBy("year_month").collect()]
+    if months is None:
+        per_month = checkpointed(per_month)
+        months = sorted(r[0] for r in per_month.select("year_month").distinct().collect())
+    return per_month, months
+
+
+def monthly_order_counts(lines: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Distinct orders per customer and month, 0 for every month without one.
+
+    ``months`` (``YYYY-MM``) are the months to report, by default every month present; customers
+    who ordered only in other months stay, with zeros.  Each customer's months are folded into
+    one map, with at most as many entries as the table has months, and every customer's row is
+    expanded over the months, so no join of customers with months is needed.
+    """
+    per_month, months = _orders_per_month(lines, months)
     if not months:
-        return per_month
+        return per_month.limit(0)
     per_customer = per_month.groupBy(CUSTOMER).agg(
         F.map_from_entries(F.collect_list(F.struct("year_month", "orders"))).alias("_m"))
     return per_customer.select(CUSTOMER, F.explode(F.array(*[F.lit(m) for m in months])).alias("year_month"),
@@ -206,18 +218,14 @@ def monthly_order_counts(lines: DataFrame) -> DataFrame:
                                             .cast("bigint").alias("orders"))
 
 
-def monthly_order_matrix(lines: DataFrame) -> DataFrame:
+def monthly_order_matrix(lines: DataFrame, months: list[str] | None = None) -> DataFrame:
     """The same counts in wide form: one row per customer and one column per month
-    present (named ``YYYY-MM``, in calendar order), 0 where the customer has no order.
+    (named ``YYYY-MM``), 0 where the customer has no order.
 
-    The month list is bounded by the table's time span; it is gathered first and
-    handed to ``pivot`` as its values, so the pivot is one aggregation by customer
-    and Spark does not scan for the distinct months itself.
+    The months are handed to ``pivot`` as its values, so the pivot is one aggregation by
+    customer and Spark does not scan for the distinct months itself.
     """
-    keyed = _keyed_lines(lines).withColumn("year_month", year_month("date_created"))
-    per_month = (keyed.groupBy(CUSTOMER, "year_month")
-                 .agg(F.count_distinct("order_id").alias("orders")))
-    months = [r[0] for r in per_month.select("year_month").distinct().orderBy("year_month").collect()]
+    per_month, months = _orders_per_month(lines, months)
     wide = per_month.groupBy(CUSTOMER).pivot("year_month", months).agg(F.first("orders"))
     return wide.select(CUSTOMER, *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).cast("bigint").alias(m)
                                    for m in months])

@@ -50,11 +50,11 @@ def known_customer_lines(lines: DataFrame, snapshot, include_last_day: bool = Fa
     return lines.join(known, lines[CUSTOMER].eqNullSafe(known["_known"]), "left_semi")
 
 
-def feature_aggs(in_history: Column, snapshot) -> list[Column]:
-    """The five snapshot features as aggregates over the lines where ``in_history`` holds."""
+def feature_aggs(in_history: Column, snapshot: Column) -> list[Column]:
+    """The five features at the date ``snapshot`` as aggregates over the lines where ``in_history`` holds."""
     q = F.when(in_history, F.col("quantity"))
     return [
-        F.datediff(_snapshot_lit(snapshot), F.to_date(F.max(F.when(in_history, F.col("date_created")))))
+        F.datediff(snapshot, F.to_date(F.max(F.when(in_history, F.col("date_created")))))
         .cast("int").alias("recency"),
         F.count_distinct(F.when(in_history, F.col("order_id"))).alias("frequency"),
         F.coalesce(F.sum(F.when(in_history, F.col("total"))).cast("double"), F.lit(0.0))
@@ -78,26 +78,35 @@ def rfm_features(lines: DataFrame, snapshot, include_last_day: bool = False, rev
     """Recency, frequency, monetary and quantity features per customer at ``snapshot``."""
     lines = totals_at_grain(lines, revenue_grain)
     hist = history_lines(lines.filter(F.col(CUSTOMER).isNotNull()), snapshot, include_last_day)
-    return hist.groupBy(CUSTOMER).agg(*feature_aggs(F.lit(True), snapshot))
+    return hist.groupBy(CUSTOMER).agg(*feature_aggs(F.lit(True), _snapshot_lit(snapshot)))
 
 
-def training_set(lines: DataFrame, snapshot, include_last_day: bool = False, revenue_grain: str = "line") -> DataFrame:
-    """Features at ``snapshot`` with ``label``, the orders in the snapshot's month.
+def training_sets(lines: DataFrame, snapshots: list, include_last_day: bool = False,
+                  revenue_grain: str = "line") -> DataFrame:
+    """Features at each snapshot with ``label``, the orders in the snapshot's month.
 
-    One scan and one aggregate: lines in the history or in the label month are
-    grouped by customer once, with conditional aggregates for each side, so
-    features and labels are paired by key without a join.  Customers without
-    history get no row.
+    One scan and one aggregate: a line counts for every ``snapshot`` whose history or month it
+    lies in, and lines are grouped by customer and snapshot once, with conditional aggregates for
+    each side, so features and labels are paired by key without a join.  Customers without
+    history at a snapshot get no row for it.
     """
-    in_hist = history_filter("date_created", snapshot, include_last_day)
-    in_month = in_month_of("date_created", snapshot)
-    rows = totals_at_grain(lines, revenue_grain).filter(F.col(CUSTOMER).isNotNull() & (in_hist | in_month))
-    return (rows.groupBy(CUSTOMER)
-            .agg(F.max(in_hist).alias("_seen"), *feature_aggs(in_hist, snapshot),
-                 F.count_distinct(F.when(in_month, F.col("order_id"))).alias("label"))
+    sides = [F.struct(_snapshot_lit(s).alias("snapshot"),
+                      history_filter("date_created", s, include_last_day).alias("_known"),
+                      in_month_of("date_created", s).alias("_now")) for s in snapshots]
+    rows = (totals_at_grain(lines, revenue_grain).filter(F.col(CUSTOMER).isNotNull())
+            .select(CUSTOMER, "order_id", "date_created", "total", "quantity", F.inline(F.array(*sides)))
+            .filter(F.col("_known") | F.col("_now")))
+    return (rows.groupBy(CUSTOMER, "snapshot")
+            .agg(F.max("_known").alias("_seen"), *feature_aggs(F.col("_known"), F.col("snapshot")),
+                 F.count_distinct(F.when(F.col("_now"), F.col("order_id"))).alias("label"))
             .filter(F.col("_seen")).drop("_seen"))
 
 
+def training_set(lines: DataFrame, snapshot, include_last_day: bool = False, revenue_grain: str = "line") -> DataFrame:
+    """:func:`training_sets` of a single snapshot."""
+    return training_sets(lines, [snapshot], include_last_day, revenue_grain).drop("snapshot")
+
+
 def train_test_split(df: DataFrame, key: str = CUSTOMER, test_size: float = 0.25,
                      seed: int = 99) -> DataFrame:
     """Adds ``split``: ``'test'`` when md5("<seed>:<key>") falls in the lowest ``test_size``.

@@ -2,8 +2,8 @@
 residual diagnostics.
 
 The fit itself comes from :func:`shopvalue.operators.forecast.fit_least_squares`.
-The coefficient table needs only the model-sized Gram matrix; residual moments
-and the Durbin-Watson statistic take one more pass over the fitted rows.
+Besides the model-sized Gram matrix, coefficient table and fit statistics need only
+the sum of squared residuals; the diagnostics also look at their shape and order.
 """
 
 from __future__ import annotations
@@ -23,46 +23,42 @@ def _df_resid(model: LinearModel) -> int:
     return model.n - len(model.features) - (1 if model.fit_intercept else 0)
 
 
-def _residual_summary(rows: DataFrame, model: LinearModel, label: str, key: str,
-                      buckets: int) -> dict:
-    """SSR, residual moments and the Durbin-Watson numerator in two aggregates.
+def _residuals(rows: DataFrame, model: LinearModel, label: str, *columns: str) -> DataFrame:
+    """``columns`` and the residual ``e`` of each complete row."""
+    return complete_rows(rows, model.features, label).select(
+        *columns, (F.col(label).cast("double") - model.prediction()).alias("e"))
 
-    The residual order for Durbin-Watson is by (hash bucket of the key, key):
-    successive differences are taken within each bucket by a window, and the
-    bucket edges are joined up on a table of one row per bucket, so no single
-    task sees all rows.
+
+def squared_error(rows: DataFrame, model: LinearModel, label: str) -> float:
+    """The sum of squared residuals."""
+    return float(_residuals(rows, model, label).agg(F.sum(F.col("e") * F.col("e"))).first()[0])
+
+
+def squared_steps(residuals: DataFrame, key: str, buckets: int) -> float:
+    """Sum of squared differences of residuals that follow each other.
+
+    They are ordered by (hash bucket of the key, key): differences are taken within each bucket,
+    and the bucket edges are joined up on a table of one row per bucket, so no task sees all rows.
     """
-    e = (F.col(label).cast("double") - model.prediction()).alias("e")
-    res = complete_rows(rows, model.features, label).select(
-        F.col(key), e, F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_b"))
-    w = Window.partitionBy("_b").orderBy(key)
-    diffs = res.withColumn("_d", F.col("e") - F.lag("e").over(w))
-    inner = diffs.groupBy("_b").agg(
-        F.sum(F.col("_d") * F.col("_d")).alias("dd"),
-        F.min_by("e", F.col(key)).alias("first_e"), F.max_by("e", F.col(key)).alias("last_e"),
-        F.count("*").alias("n"), F.sum(F.col("e") * F.col("e")).alias("ssr"),
-        F.sum("e").alias("se"))
-    edges = Window.orderBy("_b")  # one row per bucket
-    joined = inner.withColumn("_edge", F.col("first_e") - F.lag("last_e").over(edges))
-    tot = joined.agg(F.sum("dd").alias("dd"), F.sum(F.col("_edge") * F.col("_edge")).alias("edge"),
-                     F.sum("ssr").alias("ssr"), F.sum("n").alias("n"), F.sum("se").alias("se")).first()
-    mean_e = tot["se"] / tot["n"]
-    mom = res.agg(*[F.avg((F.col("e") - F.lit(mean_e)) ** k).alias(f"m{k}") for k in (2, 3, 4)]).first()
-    return {"ssr": float(tot["ssr"]), "dw_num": float((tot["dd"] or 0.0) + (tot["edge"] or 0.0)),
-            "m2": mom["m2"], "m3": mom["m3"], "m4": mom["m4"], "n": int(tot["n"])}
-
-
-def coefficient_table(spark: SparkSession, rows: DataFrame, model: LinearModel, label: str,
-                      key: str) -> DataFrame:
+    dealt = residuals.withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    step = F.col("e") - F.lag("e").over(Window.partitionBy("_b").orderBy(key))
+    inner = dealt.withColumn("_d", step).groupBy("_b").agg(
+        F.sum(F.col("_d") * F.col("_d")).alias("inside"),
+        F.min_by("e", key).alias("first_e"), F.max_by("e", key).alias("last_e"))
+    edge = F.col("first_e") - F.lag("last_e").over(Window.orderBy("_b"))  # one row per bucket
+    inside, between = inner.withColumn("_edge", edge).agg(F.sum("inside"), F.sum(F.col("_edge") * F.col("_edge"))).first()
+    return (inside or 0.0) + (between or 0.0)
+
+
+def coefficient_table(spark: SparkSession, rows: DataFrame, model: LinearModel, label: str) -> DataFrame:
     """``feature, coefficient, std_err, t, p_value, ci_low, ci_high`` of a fit.
 
     sigma^2 = SSR / (n - p); standard errors from the diagonal of the
     pseudo-inverse of X'X (a collinear design still gives numbers).  p values are
     two-sided Student t with n - p degrees of freedom.
     """
-    summary = _residual_summary(rows, model, label, key, buckets=64)
     dof = _df_resid(model)
-    sigma2 = summary["ssr"] / dof if dof > 0 else math.nan
+    sigma2 = squared_error(rows, model, label) / dof if dof > 0 else math.nan
     gram = model.gram
     if model.fit_intercept:
         raise ValueError("the coefficient table is built for fits without an intercept")
@@ -78,12 +74,10 @@ def coefficient_table(spark: SparkSession, rows: DataFrame, model: LinearModel,
                                       "p_value double, ci_low double, ci_high double")
 
 
-def fit_statistics(spark: SparkSession, rows: DataFrame, model: LinearModel, label: str,
-                   key: str) -> DataFrame:
+def fit_statistics(spark: SparkSession, rows: DataFrame, model: LinearModel, label: str) -> DataFrame:
     """n, degrees of freedom, uncentred R^2 and adjusted R^2, F and its p value,
     log-likelihood, AIC and BIC of a fit without an intercept."""
-    s = _residual_summary(rows, model, label, key, buckets=64)
-    n, p, ssr, yty = model.n, len(model.features), s["ssr"], model.yty
+    n, p, ssr, yty = model.n, len(model.features), squared_error(rows, model, label), model.yty
     dof = n - p
     r2 = 1 - ssr / yty if yty else math.nan
     adj = 1 - (1 - r2) * n / dof if dof > 0 else math.nan
@@ -97,13 +91,15 @@ def fit_statistics(spark: SparkSession, rows: DataFrame, model: LinearModel, lab
 
 
 def residual_diagnostics(spark: SparkSession, rows: DataFrame, model: LinearModel, label: str,
-                         key: str) -> DataFrame:
+                         key: str, rows_per_task: int = 100_000) -> DataFrame:
     """Skew, kurtosis, omnibus and Jarque-Bera tests, Durbin-Watson and the
-    condition number of X'X."""
-    s = _residual_summary(rows, model, label, key, buckets=64)
-    n = s["n"]
-    skew = s["m3"] / s["m2"] ** 1.5 if s["m2"] else math.nan
-    kurt = s["m4"] / s["m2"] ** 2 if s["m2"] else math.nan
+    condition number of X'X.
+
+    Residuals are put in order in buckets of about ``rows_per_task``, however many there are.
+    """
+    res, n = _residuals(rows, model, label, key), model.n
+    ssr, skew, excess = res.agg(F.sum(F.col("e") * F.col("e")), F.skewness("e"), F.kurtosis("e")).first()
+    skew, kurt = (math.nan, math.nan) if skew is None else (skew, excess + 3)
     try:
         k2 = stats.omnibus(skew, kurt, n)
     except (ValueError, ZeroDivisionError):
@@ -111,7 +107,7 @@ def residual_diagnostics(spark: SparkSession, rows: DataFrame, model: LinearMode
     jb = (n / 6.0) * (skew ** 2 + (kurt - 3) ** 2 / 4.0)
     eig = np.linalg.eigvalsh(model.gram)
     cond = math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else math.inf
-    dw = s["dw_num"] / s["ssr"] if s["ssr"] else math.nan
+    dw = squared_steps(res, key, math.ceil(n / rows_per_task)) / ssr if ssr else math.nan
     row = (skew, kurt, k2, math.exp(-k2 / 2), jb, math.exp(-jb / 2), dw, cond)
     return spark.createDataFrame([tuple(float(v) for v in row)],
                                  "skew double, kurtosis double, omnibus double, omnibus_p double, "

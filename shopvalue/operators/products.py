@@ -17,7 +17,8 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from shopvalue.session import checkpointed
 
 CUSTOMER = "billing_email"
 
@@ -217,7 +218,7 @@ def fit_boxcox(df: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10
     is finished, and later rounds evaluate only the other columns.  A constant
     column raises ``ValueError``.
     """
-    counts = value_counts(df, cols)
+    counts = checkpointed(value_counts(df, cols))
     mins = counts.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
     constant = [r["feature"] for r in mins if r["lo"] == r["hi"]]
     if constant:

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.functions.columns import history_filter, in_month_of
 from shopvalue.operators import forecast as fc
 from shopvalue.operators import inference, rolling
 from shopvalue.operators.scalars import combine_rows
 from shopvalue.plans.inputs import clean_lines
+from shopvalue.session import checkpointed
 
 TRAIN_SNAPSHOT = dt.date(2024, 2, 1)
 SCORE_SNAPSHOT = dt.date(2024, 3, 1)
@@ -57,29 +57,26 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         CUSTOMER, "split")
 
 
-def _split_training(spark, tables_dir) -> DataFrame:
-    return fc.train_test_split(training_set(spark, tables_dir), CUSTOMER, TEST_SIZE, SEED)
+def _fitted(spark, tables_dir, *later, fit_intercept: bool = True):
+    """The model, the split training set, and the customers at each ``later`` snapshot.
 
-
-def _fitted(spark, tables_dir, fit_intercept: bool = True):
-    """The split training set, cached while the model is fitted, and the model."""
-    data = _split_training(spark, tables_dir)
-    train = data.filter(F.col("split") == "train").cache()
-    try:
-        model = fc.fit_least_squares(train, fc.FEATURES, "label", fit_intercept=fit_intercept)
-    finally:
-        train.unpersist()
-    return data, model
+    All of them are read from one table of features, written once.
+    """
+    rows = checkpointed(fc.training_sets(_lines(spark, tables_dir), [TRAIN_SNAPSHOT, *later]))
+    at = lambda day: rows.filter(F.col("snapshot") == F.lit(day)).drop("snapshot")
+    data = fc.train_test_split(at(TRAIN_SNAPSHOT), CUSTOMER, TEST_SIZE, SEED)
+    model = fc.fit_least_squares(data.filter(F.col("split") == "train"), fc.FEATURES, "label", fit_intercept=fit_intercept)
+    return model, data, *map(at, later)
 
 
 def order_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data, model = _fitted(spark, tables_dir)
+    model, data = _fitted(spark, tables_dir)
     return fc.score(data, model).select(CUSTOMER, "split", "label", "prediction")
 
 
 def order_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and coefficients of the next-month order model."""
-    _, model = _fitted(spark, tables_dir)
+    model, _ = _fitted(spark, tables_dir)
     return spark.createDataFrame(model.terms(), "term string, coefficient double")
 
 
@@ -87,21 +84,16 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.regression_metrics(order_model_predictions(spark, tables_dir))
 
 
-def _forecast(spark, tables_dir, model):
-    feats = fc.rfm_features(_lines(spark, tables_dir), SCORE_SNAPSHOT)
-    return fc.score(feats, model)
-
-
 def forecast_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """March 2024 order forecast per customer seen by 2024-02-29 00:00."""
-    _, model = _fitted(spark, tables_dir)
-    return _forecast(spark, tables_dir, model).select(CUSTOMER, *fc.FEATURES, "prediction")
+    model, _, known = _fitted(spark, tables_dir, SCORE_SNAPSHOT)
+    return fc.score(known, model).select(CUSTOMER, *fc.FEATURES, "prediction")
 
 
 def forecast_total_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total forecast orders of known customers in March 2024, with hold-out errors."""
-    data, model = _fitted(spark, tables_dir)
-    total = (_forecast(spark, tables_dir, model).filter(F.col("prediction").isNotNull())
+    model, data, known = _fitted(spark, tables_dir, SCORE_SNAPSHOT)
+    total = (fc.score(known, model).filter(F.col("prediction").isNotNull())
              .agg(F.count("*").alias("customers"), F.sum("prediction").alias("predicted_orders")))
     metrics = fc.regression_metrics(fc.score(data, model))
     errors = metrics.agg(
@@ -112,54 +104,30 @@ def forecast_total_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each forecast customer's March 2024 prediction beside the orders actually placed.
-
-    Forecast and actuals are grouped by customer in the same aggregate over the
-    lines, so the comparison needs no join.
-    """
-    _, model = _fitted(spark, tables_dir)
-    lines = _lines(spark, tables_dir).filter(F.col(CUSTOMER).isNotNull())
-    in_hist = history_filter("date_created", SCORE_SNAPSHOT)
-    in_month = in_month_of("date_created", SCORE_SNAPSHOT)
-    per = (lines.filter(in_hist | in_month).groupBy(CUSTOMER)
-           .agg(F.max(in_hist).alias("_seen"), *fc.feature_aggs(in_hist, SCORE_SNAPSHOT),
-                F.count_distinct(F.when(in_month, F.col("order_id"))).alias("actual_orders"))
-           .filter(F.col("_seen")))
-    return fc.score(per, model).select(
-        CUSTOMER, "prediction", "actual_orders",
-        (F.col("prediction") - F.col("actual_orders")).alias("error"))
+    """Each forecast customer's March 2024 prediction beside the orders actually placed."""
+    model, _, known = _fitted(spark, tables_dir, SCORE_SNAPSHOT)
+    return fc.score(known, model).select(
+        CUSTOMER, "prediction", F.col("label").alias("actual_orders"),
+        (F.col("prediction") - F.col("label")).alias("error"))
 
 
 def _ols(spark, tables_dir):
-    data = _split_training(spark, tables_dir)
-    train = fc.complete_rows(data.filter(F.col("split") == "train"), fc.FEATURES, "label").cache()
-    model = fc.fit_least_squares(train, fc.FEATURES, "label", fit_intercept=False)
-    return train, model
+    """The train customers and their fit without an intercept."""
+    model, data = _fitted(spark, tables_dir, fit_intercept=False)
+    return data.filter(F.col("split") == "train"), model
 
 
 def ols_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficient table of the no-intercept fit on the train customers."""
-    train, model = _ols(spark, tables_dir)
-    try:
-        return inference.coefficient_table(spark, train, model, "label", CUSTOMER)
-    finally:
-        train.unpersist()
+    return inference.coefficient_table(spark, *_ols(spark, tables_dir), "label")
 
 
 def ols_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, model = _ols(spark, tables_dir)
-    try:
-        return inference.fit_statistics(spark, train, model, "label", CUSTOMER)
-    finally:
-        train.unpersist()
+    return inference.fit_statistics(spark, *_ols(spark, tables_dir), "label")
 
 
 def ols_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, model = _ols(spark, tables_dir)
-    try:
-        return inference.residual_diagnostics(spark, train, model, "label", CUSTOMER)
-    finally:
-        train.unpersist()
+    return inference.residual_diagnostics(spark, *_ols(spark, tables_dir), "label", CUSTOMER)
 
 
 def rolling_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,8 +157,7 @@ def test_collinear_features_still_fit(spark):
     ref = np.column_stack([np.ones(200), a]) @ np.linalg.lstsq(np.column_stack([np.ones(200), a]), y, rcond=None)[0]
     assert np.allclose(pred, ref, rtol=1e-6)
     nointercept = forecast.fit_least_squares(df, ["a", "b"], "label", fit_intercept=False)
-    table = inference.coefficient_table(spark, df.withColumn("billing_email", F.col("a").cast("string")),
-                                        nointercept, "label", "billing_email")
+    table = inference.coefficient_table(spark, df, nointercept, "label")
     assert table.count() == 2
 
 
@@ -166,11 +165,11 @@ def test_no_intercept_inference_on_three_points(spark):
     df = spark.createDataFrame([("p", 1.0, 2.0), ("q", 2.0, 2.0), ("r", 3.0, 5.0)],
                                "billing_email string, x double, label double")
     model = forecast.fit_least_squares(df, ["x"], "label", fit_intercept=False)
-    coef = inference.coefficient_table(spark, df, model, "label", "billing_email").first()
+    coef = inference.coefficient_table(spark, df, model, "label").first()
     assert coef["coefficient"] == pytest.approx(1.5)
     assert coef["std_err"] == pytest.approx(0.231455, rel=1e-5)
     assert coef["p_value"] == pytest.approx(0.022992, rel=1e-4)
-    fit = inference.fit_statistics(spark, df, model, "label", "billing_email").first()
+    fit = inference.fit_statistics(spark, df, model, "label").first()
     assert fit["r_squared"] == pytest.approx(0.954545, rel=1e-5)
     assert fit["adj_r_squared"] == pytest.approx(0.931818, rel=1e-5)
     assert fit["f_statistic"] == pytest.approx((33 - 1.5) / 1 / (1.5 / 2))
@@ -198,7 +197,11 @@ def test_residual_diagnostics_against_numpy(spark):
     assert diag["kurtosis"] == pytest.approx((m ** 4).mean() / (m ** 2).mean() ** 2, rel=1e-6)
     ev = np.linalg.eigvalsh(x.T @ x)
     assert diag["condition_number"] == pytest.approx(math.sqrt(ev.max() / ev.min()), rel=1e-6)
-    assert 0 < diag["durbin_watson"] < 4
+    assert diag["durbin_watson"] == pytest.approx((np.diff(e) ** 2).sum() / (e ** 2).sum(), rel=1e-6)  # one bucket: by key
+    several = inference.residual_diagnostics(spark, df, model, "label", "billing_email", rows_per_task=40).first()
+    buckets = [r[0] for r in df.orderBy("billing_email").select(F.expr("pmod(xxhash64(billing_email), 8)")).collect()]
+    dealt = e[np.argsort(buckets, kind="stable")]
+    assert several["durbin_watson"] == pytest.approx((np.diff(dealt) ** 2).sum() / (e ** 2).sum(), rel=1e-6)
 
 
 def test_boxcox_lambda_maximises_the_likelihood(spark):

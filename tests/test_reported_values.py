@@ -9,6 +9,7 @@ import pytest
 
 from shopvalue.operators.metrics import METRICS
 from shopvalue.plans import forecast, metrics, products
+from shopvalue.plans.inputs import clean_lines
 
 FEATURES = ["recency", "frequency", "monetary", "quantity_avg", "quantity_total"]
 
@@ -44,6 +45,32 @@ def test_errors_and_totals_follow_from_the_predictions(spark, tables_dir, predic
     assert total.test_rmse == pytest.approx(rmse["test"]) and total.train_mae == pytest.approx(mae["train"])
 
 
+def test_backtest_sets_each_forecast_beside_the_orders_of_the_month(spark, tables_dir):
+    lines = clean_lines(spark, tables_dir, "order_id", "billing_email", "date_created").toPandas()
+    placed = lines[lines["date_created"].dt.strftime("%Y-%m") == "2024-03"].groupby("billing_email")["order_id"].nunique()
+    forecasts = forecast.forecast_customer_orders(spark, tables_dir).toPandas().set_index("billing_email")["prediction"]
+    rows = forecast.forecast_backtest(spark, tables_dir).toPandas().set_index("billing_email")
+    assert set(rows.index) == set(forecasts.index) and rows.index.is_unique
+    assert (rows["actual_orders"] == placed.reindex(rows.index, fill_value=0)).all() and rows["actual_orders"].sum() > 0
+    assert np.allclose(rows["prediction"], forecasts[rows.index], equal_nan=True)
+    assert np.allclose(rows["error"], rows["prediction"] - rows["actual_orders"], equal_nan=True)
+
+
+def test_fit_tables_follow_from_the_training_rows(spark, tables_dir):
+    rows = forecast.training_set(spark, tables_dir).toPandas().merge(forecast.train_test_split(spark, tables_dir).toPandas(), on="billing_email")
+    rows = rows[rows["split"] == "train"].dropna()
+    x, y = rows[FEATURES].to_numpy(float), rows["label"].to_numpy(float)
+    best, *_ = np.linalg.lstsq(x, y, rcond=None)
+    squares = ((y - x @ best) ** 2).sum()
+    spread = np.sqrt(squares / (len(y) - len(FEATURES)) * np.diag(np.linalg.inv(x.T @ x)))
+    found = {r.feature: r for r in forecast.ols_coefficients(spark, tables_dir).collect()}
+    assert [found[f].coefficient for f in FEATURES] == pytest.approx(best, rel=1e-5)
+    assert [found[f].std_err for f in FEATURES] == pytest.approx(spread, rel=1e-5)
+    fit = forecast.ols_fit_statistics(spark, tables_dir).first()
+    assert (fit.n, fit.r_squared) == (len(y), pytest.approx(1 - squares / (y ** 2).sum()))
+    assert 0 < forecast.ols_residual_diagnostics(spark, tables_dir).first().durbin_watson < 4
+
+
 def test_segment_profile_holds_the_means_of_the_segments(spark, tables_dir):
     units = products.product_matrix(spark, tables_dir).toPandas()
     segments = products.kmeans_segments(spark, tables_dir).toPandas()

@@ -69,6 +69,17 @@ def test_monthly_order_matrix_agrees_with_long_counts(raw):
         assert wide[r["billing_email"]][r["year_month"]] == r["orders"]
 
 
+def test_given_months_keep_every_customer(raw):
+    lines, months = latest_lines(raw), ["2024-01", "2022-07"]
+    _, counts = brute_force_matrix()
+    january = brute_force_matrix()[0].index("2024-01")
+    wide = clv.monthly_order_matrix(lines, months)
+    assert wide.columns == ["billing_email", *months]
+    assert {r[0]: (r[1], r[2]) for r in wide.collect()} == {c: (n[january], 0) for c, n in counts.items()}
+    long = {(r[0], r[1]): r[2] for r in clv.monthly_order_counts(lines, months).collect()}
+    assert long == {(c, m): n[january] if m == "2024-01" else 0 for c, n in counts.items() for m in months}
+
+
 MATRIX = [("u1", 0, 5), ("u2", 1, 5), ("u3", 3, 7), ("u4", 10, 9), ("u5", 2, 5), ("u6", -1, 6)]
 
 
