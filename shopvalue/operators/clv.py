@@ -112,9 +112,18 @@ def basic_clv(lines: DataFrame, orders: DataFrame, revenue_grain: str = "line")
 
 
 def granular_clv(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order value times monthly order frequency times lifespan."""
-    value = revenue_per_purchase(lines).select("revenue_per_purchase")
-    freq = purchase_frequency(lines).select("purchase_frequency")
+    """Order value times monthly order frequency times lifespan.
+
+    Both factors of the lines come from one written row per order, customer and month, so the
+    lines themselves are read once.
+    """
+    placed = checkpointed(with_year_month(lines).groupBy("order_id", CUSTOMER, "year_month")
+                          .agg(F.sum(F.col("total").cast("double")).alias("total"), F.count("total").alias("lines")))
+    value = (placed.groupBy("order_id").agg(safe_divide(F.sum("total"), F.sum("lines")).alias("value"))
+             .agg(F.avg("value").alias("revenue_per_purchase")))
+    freq = (placed.filter(F.col(CUSTOMER).isNotNull() & F.col("year_month").isNotNull())
+            .groupBy(CUSTOMER, "year_month").agg(F.count("order_id").alias("orders"))
+            .agg(F.avg("orders").alias("purchase_frequency")))
     life = avg_lifespan(orders).select("lifespan_months")
     return combine_rows(value, freq, life).select(
         "revenue_per_purchase", "purchase_frequency", "lifespan_months",
