@@ -263,3 +263,25 @@ def test_zero_skewness_scores_zero():
     from shopvalue.functions.stats import skew_z
 
     assert skew_z(0.0, 100) == 0.0
+
+
+def test_kmeans_takes_many_steps_per_pass_and_ends_where_plain_steps_end(spark, monkeypatch):
+    from shopvalue.operators import segments
+
+    x = np.random.default_rng(5).normal(size=(4000, 2))
+    starts, ends, steps = {3: x[:3], 5: x[:5]}, {}, 0
+    for k, centres in starts.items():
+        while True:
+            member = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            moved, steps = np.array([x[member == i].mean(axis=0) for i in range(k)]), steps + 1
+            if np.allclose(moved, centres, rtol=1e-12, atol=1e-12):
+                break
+            centres = moved
+        ends[k] = sorted(centres.tolist())
+    passes, plain = [], segments._sum_segments
+    monkeypatch.setattr(segments, "_sum_segments", lambda fits, most: passes.append(len(fits)) or plain(fits, most))
+    monkeypatch.setattr(segments, "BORDER_ROWS", 1000)
+    found = segments.lloyd_fixed_points(spark.createDataFrame(x.tolist(), "a double, b double").repartition(4), ["a", "b"], starts)
+    for k in starts:
+        assert np.allclose(found[k][0], ends[k], atol=1e-9)
+    assert len(passes) < steps / 3
