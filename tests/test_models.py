@@ -285,3 +285,13 @@ def test_kmeans_takes_many_steps_per_pass_and_ends_where_plain_steps_end(spark,
     for k in starts:
         assert np.allclose(found[k][0], ends[k], atol=1e-9)
     assert len(passes) < steps / 3
+
+
+def test_the_scaled_elbow_holds_a_far_customer_apart(spark):
+    from shopvalue.operators import products, segments
+
+    rows = spark.range(3000).selectExpr("cast(id as string) billing_email", "if(id = 7, 100000, id % 5) a", "id % 3 b")
+    scaled = products.standardize(rows, ["a", "b"])
+    cost = {r.k: r.sse for r in segments.kmeans_elbow(scaled, ["a", "b"], ks=range(1, 5)).collect()}
+    assert cost[1] == pytest.approx(6000)
+    assert cost[2] <= 6000 and cost[4] < 1
