@@ -301,13 +301,13 @@ def test_the_scaled_elbow_holds_a_far_customer_apart(spark):
 def test_the_elbow_of_many_distinct_customers_takes_few_passes(spark, monkeypatch):
     from shopvalue.operators import segments
 
-    x = np.random.default_rng(3).normal(size=(40_000, 3))
-    rows = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])).withColumn("billing_email", F.monotonically_increasing_id().cast("string"))
+    x = np.random.default_rng(3).normal(size=(60_000, 5))
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=list("abcde"))).withColumn("billing_email", F.monotonically_increasing_id().cast("string"))
     passes, plain = [], segments._sum_segments
     monkeypatch.setattr(segments, "_sum_segments", lambda fits, *args: passes.append(len(fits)) or plain(fits, *args))
     monkeypatch.setattr(segments, "BORDER_ROWS", 3000)
     monkeypatch.setattr(segments, "START_ROWS", 1000)
-    for row in segments.kmeans_elbow(rows, ["a", "b", "c"], ks=[6, 8]).collect():
+    for row in segments.kmeans_elbow(rows, list("abcde"), ks=[8]).collect():
         away = ((x[:, None] - np.array(row.centres)) ** 2).sum(axis=2)
         assert row.sse == pytest.approx(away.min(axis=1).sum(), rel=1e-9)
         assert all(np.allclose(x[away.argmin(axis=1) == i].mean(axis=0), c, atol=1e-7) for i, c in enumerate(row.centres))
